@@ -33,7 +33,7 @@ def class_names(detections: DataFrame, probs: str = "class_probs") -> list[str]:
 def prob_vector(classes: Sequence[str], probs: str = "class_probs") -> F.Column:
     """array<double> of the map's probabilities in ``classes`` order, 0.0 when absent or null."""
     m = F.col(probs)
-    return F.array(*[F.coalesce(F.element_at(m, F.lit(c)), F.lit(0.0)) for c in classes])
+    return F.array(*[F.coalesce(F.try_element_at(m, F.lit(c)), F.lit(0.0)) for c in classes])
 
 
 def observe_stateless(graded: DataFrame, classes: Sequence[str]) -> DataFrame:

@@ -143,7 +143,7 @@ def stale_config_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response with the highest expected reward from q = 1 − P(BENIGN) per detection."""
     log = grading.dedupe_detections(inputs.detections(spark, data_dir))
-    benign = F.element_at(F.col("class_probs"), F.lit(BENIGN))
+    benign = F.try_element_at(F.col("class_probs"), F.lit(BENIGN))
     q = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(F.lit(1.0) - benign, F.lit(1.0))))
     with_q = log.select("detection_id", q.alias("q"))
     action, value = best_action(F.col("q"))

@@ -193,7 +193,7 @@ def score_flows(spark: SparkSession, data_dir: str, explain: bool = False) -> Da
     clean = inputs.clean_flows(spark, data_dir)
     scored = score_rows(spark, clean, det.scaler, det.classes, det.classifier, det.forest, det.threshold)
     benign_pos = det.classes.index(BENIGN) + 1 if BENIGN in det.classes else None
-    p_benign = F.element_at("probs", benign_pos) if benign_pos else F.lit(0.0)
+    p_benign = F.try_element_at(F.col("probs"), F.lit(benign_pos)) if benign_pos else F.lit(0.0)
     action, _value = best_action(F.lit(1.0) - p_benign)
     scored = scored.withColumn("action", action)
     scored = scored.withColumn("alert_level", alert_level("predicted_class", "anomalous", "action"))
