@@ -93,7 +93,9 @@ def live_feed(graded: DataFrame, labels: DataFrame, n: int = 100) -> DataFrame:
         "predicted_class",
         F.concat(F.bround(F.col("confidence") * 100, 0).cast("long").cast("string"), F.lit("%")).alias("confidence_text"),
         F.when(F.col("anomalous"), F.lit("WARN")).otherwise(F.lit("OK")).alias("t2"),
-        F.coalesce(F.format_string("%.3f", F.col("anomaly_score")), F.lit("")).alias("score_text"),
+        F.when(F.col("anomaly_score").isNull(), F.lit(""))
+        .otherwise(F.format_string("%.3f", F.col("anomaly_score")))
+        .alias("score_text"),
         "action",
         "alert_level",
         "processing_ms",
