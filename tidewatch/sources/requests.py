@@ -44,7 +44,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     Output columns: request_id, received_at, status ('ok'/'invalid'), reason
     (null when ok), include_shap, n_unknown, features (null when invalid).
     """
-    parsed = requests.withColumn("_p", F.from_json("body", "features STRING, include_shap STRING"))
+    parsed = requests.withColumn(
+        "_p",
+        F.from_json(
+            "body",
+            "features STRING, include_shap STRING, _corrupt STRING",
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+        ),
+    )
     text = F.col("_p.features")
     raw_map = F.from_json(text, "map<string,string>")
     parsed = parsed.withColumn("_m", raw_map)
@@ -54,7 +61,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         lambda v: v.isNull() | v.startswith("{") | v.startswith("[") | v.try_cast("double").isNull(),
     )
     reason = (
-        F.when(F.col("_p").isNull(), F.lit("bad_json"))
+        F.when(F.col("_p").isNull() | F.col("_p._corrupt").isNotNull(), F.lit("bad_json"))
         .when(text.isNull(), F.lit("missing_features"))
         .when(F.col("_m").isNull() | ~text.startswith("{"), F.lit("features_not_object"))
         .when(bad_value | text.rlike(_STRING_VALUE), F.lit("non_numeric_value"))
