@@ -190,7 +190,18 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: i
     bracket and one pass ranks only the rows inside the brackets, about
     4·n/accuracy rows per quantile.  Only a few scalars reach the driver.
     """
+    from pyspark import StorageLevel
+
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    # Three passes read the values: keep the one column in memory (spilling to disk) meanwhile.
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(values, probs, accuracy)
+    finally:
+        values.unpersist()
+
+
+def _exact_quantiles(values: DataFrame, probs: Sequence[float], accuracy: int) -> list[float | None]:
     eps = 1.0 / accuracy
     margin = 3.0 * eps
     for _attempt in range(4):

@@ -24,24 +24,23 @@ class DegenerateScalerError(RuntimeError):
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per feature: position, mean, population std, and scale (std, or 1.0 when std is 0)."""
-    stats = train.agg(
-        *[F.avg(col_ref(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
-        *[F.stddev_pop(col_ref(f).cast("double")).alias(f"s{i}") for i, f in enumerate(features)],
+    """One row per feature: position, mean, population std, and scale (std, or 1.0 when std is 0).
+
+    The rows are turned into (position, value) pairs and aggregated per
+    position: two aggregates instead of two per feature, with the partial
+    aggregation done before the shuffle (at most one row per feature per task).
+    """
+    values = F.array(*[col_ref(f).cast("double") for f in features])
+    pairs = train.select(F.posexplode(values).alias("pos", "value"))
+    stats = pairs.groupBy("pos").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+    names = F.array(*[F.lit(f) for f in features])
+    return stats.select(
+        F.try_element_at(names, F.col("pos") + 1).alias("feature"),
+        F.col("pos").cast("int").alias("pos"),
+        "mean",
+        "std",
+        F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")).alias("scale"),
     )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f).alias("feature"),
-                F.lit(i).alias("pos"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("std"),
-            )
-            for i, f in enumerate(features)
-        ]
-    )
-    long = stats.select(F.explode(rows).alias("r")).select("r.*")
-    return long.withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
 
 
 def scaler_params(scaler: DataFrame) -> dict[str, tuple[float, float]]:

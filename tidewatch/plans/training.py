@@ -107,13 +107,15 @@ def train_detector_artifacts(
     model.write().overwrite().save(f"{out}/classifier")
 
     # 4. Tier 2 on scaled BENIGN train rows, anomaly features only.
+    # The candidate thresholds are percentiles of the same training scores as the
+    # forest's offset, so they come out of the same exact-quantile pass.
     benign = scaler.apply_scaler(train.filter(F.col("label") == F.lit(BENIGN)), params, ANOMALY_FEATURES, "x")
-    forest = iforest.fit_isolation_forest(benign, "x", "record_id", seed=seed, feature_names=ANOMALY_FEATURES)
-    iforest.save_forest(spark, forest, f"{out}/forest")
+    probs = [p / 100.0 for p in SWEEP_PERCENTILES]
+    forest = iforest.fit_isolation_forest(benign, "x", "record_id", seed=seed, feature_names=ANOMALY_FEATURES,
+                                          path=f"{out}/forest", extra_quantiles=probs)
 
     # 5. Threshold sweep: candidates from BENIGN train scores, calibration on test rows.
-    train_scores = iforest.score_isolation_forest(spark, forest, benign, "record_id", "x")
-    candidates = thresholds.candidate_thresholds(spark, train_scores, "anomaly_score", SWEEP_PERCENTILES)
+    candidates = [(p, forest.score_quantiles.get(q)) for p, q in zip(SWEEP_PERCENTILES, probs)]
     classes = [r["label"] for r in labels.orderBy("idx").collect()]
     calib = score_rows(spark, test, params, classes, model, forest, threshold=None)
     table = thresholds.sweep(spark, candidates, calib.withColumn("true_class", F.col("label"))

@@ -15,32 +15,40 @@ from tidewatch.session import new_run_dir
 from tidewatch.sources.settings import settings_lines
 
 
-def _outcomes_in_split(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    """Logged outcomes (with scores) of flows in the given boosted split ('train' or 'test')."""
-    ids = inputs.boosted_split(spark, data_dir).filter(F.col("split") == which).select("record_id")
-    return inputs.outcomes(spark, data_dir).join(ids, "record_id", "left_semi")
+def _outcomes_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged outcomes (with scores) of flows in the boosted split, with their ``split``.
+
+    Both sides are keyed by the unique record_id; only (record_id, split) of
+    the split is joined.
+    """
+    split = inputs.boosted_split(spark, data_dir).select("record_id", "split")
+    return inputs.outcomes(spark, data_dir).join(split, "record_id")
 
 
-def _train_benign_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _outcomes_in_split(spark, data_dir, "train")
-    return rows.filter((F.col("true_class") == F.lit(BENIGN)) & F.col("anomaly_score").isNotNull())
+def _train_benign_scores(outcomes: DataFrame) -> DataFrame:
+    return outcomes.filter(
+        (F.col("split") == "train") & (F.col("true_class") == F.lit(BENIGN)) & F.col("anomaly_score").isNotNull()
+    )
 
 
 def candidate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 5th…15th percentiles of the logged BENIGN training anomaly scores."""
-    pairs = thresholds.candidate_thresholds(spark, _train_benign_scores(spark, data_dir), "anomaly_score")
+    scores = _train_benign_scores(_outcomes_with_split(spark, data_dir))
+    pairs = thresholds.candidate_thresholds(spark, scores, "anomaly_score")
     return spark.createDataFrame(pairs, thresholds.CANDIDATE_SCHEMA)
 
 
 def approx_candidate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same candidates from one bounded-memory sketch pass (rank error ≤ 0.01 %)."""
-    return thresholds.approx_candidate_thresholds(_train_benign_scores(spark, data_dir), "anomaly_score")
+    scores = _train_benign_scores(_outcomes_with_split(spark, data_dir))
+    return thresholds.approx_candidate_thresholds(scores, "anomaly_score")
 
 
 def sweep_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose the threshold on test-flow calibration rows and write it as a new settings version."""
-    candidates = thresholds.candidate_thresholds(spark, _train_benign_scores(spark, data_dir), "anomaly_score")
-    calibration = _outcomes_in_split(spark, data_dir, "test")
+    outcomes = _outcomes_with_split(spark, data_dir)
+    candidates = thresholds.candidate_thresholds(spark, _train_benign_scores(outcomes), "anomaly_score")
+    calibration = outcomes.filter(F.col("split") == "test")
     table = thresholds.sweep(spark, candidates, calibration)
     out = out_dir or new_run_dir(spark, "sweep")
     table.write.mode("overwrite").parquet(f"{out}/sweep")
@@ -65,7 +73,7 @@ def fit_policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     best expected reward at that rate.
     """
     rates = windows.rolling_threat_rate(inputs.graded(spark, data_dir), ["host_id"]).select("detection_id", "rate")
-    rows = _outcomes_in_split(spark, data_dir, "train").join(rates, "detection_id")
+    rows = _outcomes_with_split(spark, data_dir).filter(F.col("split") == "train").join(rates, "detection_id")
     bucketed = rows.select(
         "predicted_class",
         F.least(F.lit(9), F.floor(F.col("confidence") * 10)).cast("int").alias("conf_decile"),
