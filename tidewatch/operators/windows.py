@@ -49,18 +49,29 @@ def threat_flag() -> F.Column:
     return F.when(F.col("predicted_class") == F.lit(BENIGN), F.lit(0.0)).otherwise(F.lit(1.0))
 
 
+def _narrow(graded: DataFrame, keys: Sequence[str], carry: Sequence[str] | None, needed: Sequence[str]) -> DataFrame:
+    """Only the columns the ranking and the caller need travel through the range shuffle."""
+    if carry is None:
+        return graded
+    cols = list(dict.fromkeys([*keys, "logged_at", "detection_id", *needed, *carry]))
+    return graded.select(*cols)
+
+
 def rolling_threat_rate(
     graded: DataFrame,
     keys: Sequence[str] = ("host_id",),
     preceding: int = ROLLING_PRECEDING,
     block_rows: int = 1_000_000,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``rate``: mean threat flag over the current and up to ``preceding`` earlier detections.
 
     Ordered by (logged_at, detection_id) within ``keys`` (empty: the whole log).
+    With ``carry`` only those columns (plus keys and order) are kept.
     """
     keys = list(keys)
-    ranked = rank_within(graded.withColumn("_flag", threat_flag()), keys, ["logged_at", "detection_id"], "_rank")
+    rows = _narrow(graded, keys, carry, ["predicted_class"])
+    ranked = rank_within(rows.withColumn("_flag", threat_flag()), keys, ["logged_at", "detection_id"], "_rank")
 
     def compute(part: DataFrame, w) -> DataFrame:
         return part.withColumn("rate", F.avg("_flag").over(w.rowsBetween(-preceding, 0)))
@@ -75,6 +86,7 @@ def observe_windowed(
     preceding: int = ROLLING_PRECEDING,
     slots: int = OBSERVATION_SLOTS,
     block_rows: int = 1_000_000,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``rate`` and ``observation``: signals of the last ``slots`` detections of the key, oldest first.
 
@@ -83,7 +95,8 @@ def observe_windowed(
     frames (``preceding + slots − 1`` rows).
     """
     keys = list(keys)
-    ranked = rank_within(graded.withColumn("_flag", threat_flag()), keys, ["logged_at", "detection_id"], "_rank")
+    rows = _narrow(graded, keys, carry, ["predicted_class", "class_probs", "anomaly_score"])
+    ranked = rank_within(rows.withColumn("_flag", threat_flag()), keys, ["logged_at", "detection_id"], "_rank")
     halo = preceding + slots - 1
 
     def compute(part: DataFrame, w) -> DataFrame:

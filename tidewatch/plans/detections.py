@@ -89,13 +89,13 @@ def observe_stateless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_threat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, share of threat predictions over the current and up to 100 previous detections."""
-    rated = windows.rolling_threat_rate(inputs.graded(spark, data_dir), ["host_id"])
+    rated = windows.rolling_threat_rate(inputs.graded(spark, data_dir), ["host_id"], carry=[])
     return rated.select("detection_id", "host_id", "logged_at", "rate")
 
 
 def rolling_threat_rate_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rate over the whole log in time order, without a key."""
-    rated = windows.rolling_threat_rate(inputs.graded(spark, data_dir), [])
+    rated = windows.rolling_threat_rate(inputs.graded(spark, data_dir), [], carry=[])
     return rated.select("detection_id", "logged_at", "rate")
 
 
@@ -103,13 +103,15 @@ def observe_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, the 85-wide observation of the last five detections' signals."""
     graded = inputs.graded(spark, data_dir)
     classes = windows.class_names(graded)
-    observed = windows.observe_windowed(graded, classes, ["host_id"])
+    observed = windows.observe_windowed(graded, classes, ["host_id"], carry=[])
     return observed.select("detection_id", "host_id", "logged_at", "observation")
 
 
 def host_threat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: detections, threats, RED/ORANGE alerts, peak rolling rate, first/last seen."""
-    rated = windows.rolling_threat_rate(inputs.graded(spark, data_dir), ["host_id"])
+    rated = windows.rolling_threat_rate(
+        inputs.graded(spark, data_dir), ["host_id"], carry=["is_threat", "alert_level"]
+    )
     return alert_ops.host_threat_summary(rated)
 
 

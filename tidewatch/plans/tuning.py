@@ -72,7 +72,9 @@ def fit_policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter); each bucket gets its observed attack rate and the action with the
     best expected reward at that rate.
     """
-    rates = windows.rolling_threat_rate(inputs.graded(spark, data_dir), ["host_id"]).select("detection_id", "rate")
+    rates = windows.rolling_threat_rate(inputs.graded(spark, data_dir), ["host_id"], carry=[]).select(
+        "detection_id", "rate"
+    )
     rows = _outcomes_with_split(spark, data_dir).filter(F.col("split") == "train").join(rates, "detection_id")
     bucketed = rows.select(
         "predicted_class",
