@@ -181,10 +181,22 @@ def attribute(forest: dict, x: np.ndarray, cls: np.ndarray) -> tuple[np.ndarray,
 
 def path_attributions(spark: SparkSession, rows: DataFrame, model_path: str, classes: Sequence[str],
                       scaled_col: str = "scaled", class_col: str = "predicted_class",
-                      id_col: str = "record_id") -> DataFrame:
-    """(id, explained_class, bias, contributions array<double>) for every row of ``rows``."""
+                      id_col: str = "record_id", keep: Sequence[str] = ()) -> DataFrame:
+    """(id, explained_class, bias, contributions array<double>[, keep…]) for every row of ``rows``.
+
+    ``keep`` columns are passed through the Arrow batches unchanged.
+    """
     forest = spark.sparkContext.broadcast(forest_arrays(spark, model_path, len(classes)))
     index = {c: i for i, c in enumerate(classes)}
+    keep = [c for c in keep if c not in (id_col, class_col, scaled_col)]
+    kept_fields = [f for f in rows.schema.fields if f.name in keep]
+    schema = T.StructType([
+        rows.schema[id_col],
+        T.StructField("explained_class", T.StringType()),
+        T.StructField("bias", T.DoubleType()),
+        T.StructField("contributions", T.ArrayType(T.DoubleType())),
+        *kept_fields,
+    ])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         arrays = forest.value
@@ -194,32 +206,39 @@ def path_attributions(spark: SparkSession, rows: DataFrame, model_path: str, cla
             x = np.stack(pdf[scaled_col].to_numpy()).astype(float)
             cls = np.array([index.get(c, 0) for c in pdf[class_col]], dtype=np.int64)
             bias, contrib = attribute(arrays, x, cls)
-            yield pd.DataFrame({
+            out = pd.DataFrame({
                 id_col: pdf[id_col].to_numpy(),
                 "explained_class": pdf[class_col].to_numpy(),
                 "bias": bias,
                 "contributions": list(contrib),
             })
+            for c in keep:
+                out[c] = pdf[c].to_numpy()
+            yield out
 
-    return rows.select(id_col, class_col, scaled_col).mapInPandas(
-        run, f"{id_col} long, explained_class string, bias double, contributions array<double>"
-    )
+    return rows.select(id_col, class_col, scaled_col, *keep).mapInPandas(run, schema)
 
 
-def explain_flagged(spark: SparkSession, scored: DataFrame, clean: DataFrame, det) -> DataFrame:
-    """Add top_features and verdict to the flagged rows of batch-scored flows (others get nulls)."""
-    from tidewatch.operators.scaler import apply_scaler
+def explain_flagged(spark: SparkSession, scored: DataFrame, det) -> DataFrame:
+    """Add top_features and verdict to the flagged rows of scored flows; other rows get nulls.
+
+    ``scored`` carries the raw features.  Flagged and other rows are handled
+    apart and unioned, so the full table is never joined with itself.
+    """
     from tidewatch.functions.expressions import feature_array
+    from tidewatch.operators.scaler import apply_scaler
 
-    flagged = scored.filter((F.col("predicted_class") != F.lit(BENIGN)) | F.col("anomalous")).select(
-        "record_id", "predicted_class", "confidence"
-    )
-    rows = flagged.join(clean, "record_id")
-    rows = apply_scaler(rows, det.scaler, FEATURES, "scaled")
-    attributions = path_attributions(spark, rows, f"{det.path}/classifier", det.classes)
-    explained = rows.join(attributions.drop("explained_class"), "record_id").select(
-        "record_id", "predicted_class", "confidence",
-        top_contributions(feature_array(FEATURES), F.col("contributions")).alias("top_features"),
+    flag = (F.col("predicted_class") != F.lit(BENIGN)) | F.col("anomalous")
+    flagged = apply_scaler(scored.filter(flag), det.scaler, FEATURES, "scaled")
+    others = scored.filter(~flag)
+    passthrough = [c for c in scored.columns if c != "record_id"]
+    attributed = path_attributions(spark, flagged, f"{det.path}/classifier", det.classes, keep=passthrough)
+    explained = attributed.withColumn("predicted_class", F.col("explained_class")).withColumn(
+        "top_features", top_contributions(feature_array(FEATURES), F.col("contributions"))
     )
-    explained = verdicts(explained).select("record_id", "top_features", "verdict")
-    return scored.join(explained, "record_id", "left")
+    explained = verdicts(explained).select(*scored.columns, "top_features", "verdict")
+    return others.select(
+        *scored.columns,
+        F.lit(None).cast(TOP_FEATURES_TYPE).alias("top_features"),
+        F.lit(None).cast("string").alias("verdict"),
+    ).unionByName(explained)

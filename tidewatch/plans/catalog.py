@@ -40,7 +40,7 @@ JOB_NAMES: list[str] = [
     "fit_isolation_forest", "score_isolation_forest", "save_load_detector", "check_detector", "score_flows",
     "train_detector", "score_requests",
     # tuning and explanations
-    "candidate_thresholds", "approx_candidate_thresholds", "sweep_threshold", "fit_policy_table",
+    "candidate_thresholds", "approx_candidate_thresholds", "sweep_threshold", "fit_policy_table", "compare_policies",
     "top_contributions", "build_verdict", "explain_rows",
 ]
 

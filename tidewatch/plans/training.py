@@ -171,14 +171,14 @@ def score_rows(
 ) -> DataFrame:
     """Tier 1 and tier 2 on raw flow rows: probs, predicted_class, confidence, anomaly_score[, anomalous].
 
-    The forest score is computed in a separate Arrow pass over (record_id, 20
-    scaled features) and joined back on the unique record_id.
+    Input columns are kept.  The classifier runs on the 78 scaled features and
+    the forest on the 20 scaled anomaly features of the same rows, appended in
+    one Arrow pass: no join, no shuffle.
     """
     scaled = scaler.apply_scaler(rows, params, FEATURES, "scaled")
-    tier1 = clf.score_classifier(model, scaled, classes)
-    anomaly_input = scaler.apply_scaler(rows.select("record_id", *ANOMALY_FEATURES), params, ANOMALY_FEATURES, "x")
-    tier2 = iforest.score_isolation_forest(spark, forest, anomaly_input, "record_id", "x")
-    out = tier1.join(tier2.withColumnRenamed("record_id", "_rid"), F.col("record_id") == F.col("_rid")).drop("_rid")
+    scaled = scaler.apply_scaler(scaled, params, ANOMALY_FEATURES, "_x")
+    tier1 = clf.score_classifier(model, scaled, classes).drop("scaled")
+    out = iforest.with_anomaly_score(spark, forest, tier1, "_x")
     if threshold is not None:
         out = out.withColumn("anomalous", F.coalesce(F.col("anomaly_score") < F.lit(threshold), F.lit(False)))
     return out
@@ -199,14 +199,19 @@ def score_flows(spark: SparkSession, data_dir: str, explain: bool = False) -> Da
     action, _value = best_action(F.lit(1.0) - p_benign)
     scored = scored.withColumn("action", action)
     scored = scored.withColumn("alert_level", alert_level("predicted_class", "anomalous", "action"))
+    names = F.array(*[F.lit(c) for c in det.classes])
+    class_probs = F.map_from_arrays(names, F.transform("probs", lambda p: F.bround(p, 4)))
+    scored = scored.withColumn("class_probs", class_probs)
     out = scored.select(
-        "record_id", "source_file", "line_no", "host_id", "ts", "probs", "predicted_class", "confidence",
-        "anomaly_score", "anomalous", "action", "alert_level",
+        "record_id", "source_file", "line_no", "host_id", "ts", "probs", "class_probs",
+        "predicted_class", "confidence", "anomaly_score", "anomalous", "action", "alert_level",
     )
     if explain:
         from tidewatch.operators.explain import explain_flagged
 
-        out = explain_flagged(spark, out, clean, det)
+        out = explain_flagged(spark, scored.select(*out.columns, *FEATURES), det).select(
+            *out.columns, "top_features", "verdict"
+        )
     return out
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.expressions import best_action
+from tidewatch.functions.expressions import best_action, reward
 from tidewatch.operators import thresholds, windows
 from tidewatch.plans import inputs
 from tidewatch.schema import BENIGN
@@ -106,3 +106,41 @@ def apply_policy_table(scored: DataFrame, table: DataFrame) -> DataFrame:
     )
     fallback, _v = best_action(F.col("q"))
     return joined.withColumn("action", F.coalesce(F.col("_table_action"), fallback)).drop("_table_action")
+
+
+def compare_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline value of three response policies on the detections of test flows.
+
+    'logged' is the action the detector took; 'expected_reward' picks the best
+    expected reward from q = 1 − P(BENIGN); 'learned_table' looks the state up
+    in the response table learned from train-flow detections (falling back to
+    the expected-reward rule for unseen states).  Each row: rows, total and
+    mean reward under the reward table given the true class.
+    """
+    graded = inputs.graded(spark, data_dir)
+    rates = windows.rolling_threat_rate(graded, ["host_id"], carry=[]).select("detection_id", "rate")
+    outcomes = _outcomes_with_split(spark, data_dir).join(rates, "detection_id")
+    p_benign = F.try_element_at(F.col("class_probs"), F.lit(BENIGN))
+    q = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(F.lit(1.0) - p_benign, F.lit(1.0))))
+    test = outcomes.filter(F.col("split") == "test").withColumn("q", q)
+    table = fit_policy_table(spark, data_dir)
+    rule_action, _v = best_action(F.col("q"))
+    learned = apply_policy_table(test.withColumnRenamed("action", "logged_action"), table)
+    per_row = learned.select(
+        "is_attack",
+        F.col("logged_action"),
+        rule_action.alias("rule_action"),
+        F.col("action").alias("table_action"),
+    )
+    scored = per_row.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("logged").alias("policy"), reward(F.col("logged_action"), F.col("is_attack")).alias("r")),
+                F.struct(F.lit("expected_reward").alias("policy"), reward(F.col("rule_action"), F.col("is_attack")).alias("r")),
+                F.struct(F.lit("learned_table").alias("policy"), reward(F.col("table_action"), F.col("is_attack")).alias("r")),
+            )
+        ).alias("p")
+    ).select("p.policy", "p.r")
+    return scored.groupBy("policy").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("r").alias("total_reward"), F.avg("r").alias("mean_reward")
+    )
