@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = job(args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -83,7 +83,7 @@ def assert_real_scaler(scaler: DataFrame) -> DataFrame:
 
 
 def save_scaler(scaler: DataFrame, path: str) -> None:
-    scaler.select(*SCALER_COLUMNS).coalesce(1).write.mode("overwrite").parquet(path)
+    scaler.select(*SCALER_COLUMNS).coalesce(1).write.parquet(path)
 
 
 def load_scaler(spark: SparkSession, path: str) -> DataFrame:

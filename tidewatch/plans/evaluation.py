@@ -81,9 +81,9 @@ def evaluate_detector(spark: SparkSession, data_dir: str, out_dir: str | None =
     log is scanned once and the report is deterministic for the same input.
     """
     out = out_dir or new_run_dir(spark, "evaluation")
-    inputs.cube(spark, data_dir).write.mode("overwrite").parquet(f"{out}/outcome_cube")
+    inputs.cube(spark, data_dir).write.parquet(f"{out}/outcome_cube")
     cube = spark.read.parquet(f"{out}/outcome_cube")
-    reports.evaluate_detector(cube).orderBy("section", "class", "metric").write.mode("overwrite").parquet(
+    reports.evaluate_detector(cube).orderBy("section", "class", "metric").write.parquet(
         f"{out}/report"
     )
     return spark.read.parquet(f"{out}/report")

@@ -87,12 +87,12 @@ def ingest_flow_files(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count_if(any_nonfinite(FEATURES)).alias("rows_dropped_nonfinite"),
     )
     clean = split.clean_flows(observed)
-    clean.write.mode("overwrite").parquet(f"{out}/clean_flows")
+    clean.write.parquet(f"{out}/clean_flows")
     metrics = seen.get
     spark.createDataFrame(
         [(int(metrics["rows_read"]), int(metrics["rows_dropped_nonfinite"]))],
         "rows_read long, rows_dropped_nonfinite long",
-    ).write.mode("overwrite").parquet(f"{out}/ingest_counts")
+    ).write.parquet(f"{out}/ingest_counts")
     written = spark.read.parquet(f"{out}/clean_flows")
     return written.select(
         "record_id", "source_file", "line_no", "host_id", "ts", "label", feature_map(FEATURES).alias("features")

@@ -590,6 +590,30 @@ CANDIDATE_THRESHOLDS_SQL = _with(
 )
 
 
+INGEST_FLOW_FILES_SQL = (
+    f"SELECT record_id, source_file, line_no, host_id, timezone('UTC', ts) AS ts, {CLEAN_LABEL} AS label, "
+    "map([" + ", ".join(f"'{f}'" for f in FEATURES) + "], [" + ", ".join(f"CAST({f} AS DOUBLE)" for f in FEATURES)
+    + f"]) AS features FROM flow_records WHERE {FINITE_PREDICATE}"
+)
+
+STREAM_ALERTS_SQL = ALERT_LOG_SQL
+
+STREAM_KPIS_SQL = _with(
+    GRADED_CTE,
+    f"""SELECT count(*) AS packets, count(*) FILTER (WHERE is_threat) AS threats,
+              {_pct('count(*) FILTER (WHERE is_threat)', 'count(*)')} AS threat_pct,
+              coalesce(avg(processing_ms), 0.0) AS mean_latency_ms FROM graded""",
+)
+
+STREAM_MINUTE_COUNTS_SQL = _with(
+    GRADED_CTE,
+    """SELECT timezone('UTC', time_bucket(INTERVAL 1 MINUTE, logged_at)) AS window_start,
+              timezone('UTC', time_bucket(INTERVAL 1 MINUTE, logged_at)) + INTERVAL 1 MINUTE AS window_end,
+              alert_level, count(*) AS detections
+       FROM graded GROUP BY ALL""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL for every job whose result plain SQL can state."""
     found = {}

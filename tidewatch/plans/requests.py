@@ -27,10 +27,10 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = out_dir or new_run_dir(spark, "requests")
     parsed = parse_requests(first_copy(read_table(spark, data_dir, "packet_requests")))
-    parsed.write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed.write.parquet(f"{out}/parsed")
     stored = spark.read.parquet(f"{out}/parsed")
-    feature_rows(stored).write.mode("overwrite").parquet(f"{out}/feature_rows")
-    stored.filter(F.col("status") == "invalid").select("request_id", "received_at", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
+    feature_rows(stored).write.parquet(f"{out}/feature_rows")
+    stored.filter(F.col("status") == "invalid").select("request_id", "received_at", "reason").write.parquet(
+        f"{out}/quarantine"
+    )
     return stored.select(*REQUEST_COLUMNS)

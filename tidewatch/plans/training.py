@@ -15,6 +15,7 @@ input instead of training again.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -51,12 +52,6 @@ class Detector:
     benign_index: int
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _input_key(spark: SparkSession, data_dir: str, params: tuple) -> str:
     """Fingerprint of the flow files (path, size, modification time) and the parameters."""
     jvm = spark.sparkContext._jvm
@@ -86,7 +81,7 @@ def train_detector_artifacts(
 ) -> str:
     """Run the training job and write every artifact under ``out``; returns ``out``."""
     # 1. Split once and write it: every later step reads the written table.
-    _boosted_wide(spark, data_dir).write.mode("overwrite").parquet(f"{out}/split")
+    _boosted_wide(spark, data_dir).write.parquet(f"{out}/split")
     boosted = spark.read.parquet(f"{out}/split")
     train = boosted.filter(F.col("split") == "train")
     test = boosted.filter(F.col("split") == "test")
@@ -97,14 +92,14 @@ def train_detector_artifacts(
     scaler.save_scaler(fitted, f"{out}/scaler")
     params = scaler.scaler_params(spark.read.parquet(f"{out}/scaler"))
     scaler.assert_real_scaler(spark.read.parquet(f"{out}/scaler"))
-    split.label_index(boosted.select("label")).coalesce(1).write.mode("overwrite").parquet(f"{out}/labels")
+    split.label_index(boosted.select("label")).coalesce(1).write.parquet(f"{out}/labels")
     labels = spark.read.parquet(f"{out}/labels")
 
     # 3. Tier 1 on the protected sample.
     sample = split.protected_sample(train, rare, sample_size, seed)
     frame = clf.training_frame(scaler.apply_scaler(sample, params), labels)
     model = clf.fit_classifier(frame, seed=seed)
-    model.write().overwrite().save(f"{out}/classifier")
+    model.write().save(f"{out}/classifier")
 
     # 4. Tier 2 on scaled BENIGN train rows, anomaly features only.
     # The candidate thresholds are percentiles of the same training scores as the
@@ -120,28 +115,46 @@ def train_detector_artifacts(
     calib = score_rows(spark, test, params, classes, model, forest, threshold=None)
     table = thresholds.sweep(spark, candidates, calib.withColumn("true_class", F.col("label"))
                              .withColumn("is_attack", F.col("label") != F.lit(BENIGN)))
-    table.coalesce(1).write.mode("overwrite").parquet(f"{out}/sweep")
+    table.coalesce(1).write.parquet(f"{out}/sweep")
     chosen = spark.read.parquet(f"{out}/sweep").filter("chosen").first()
     benign_index = classes.index(BENIGN) if BENIGN in classes else -1
     lines = settings_lines(1, None, int(chosen["percentile"]), float(chosen["threshold_6dp"]), benign_index)
     spark.createDataFrame(lines, "config_version long, written_at timestamp, line_no int, line string") \
-        .withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(f"{out}/settings")
+        .withColumn("written_at", F.current_timestamp()).coalesce(1).write.parquet(f"{out}/settings")
     spark.createDataFrame(
         [(int(chosen["percentile"]), float(chosen["threshold_6dp"]), benign_index, len(classes))],
         "percentile int, threshold double, benign_index int, classes int",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{out}/manifest")
+    ).coalesce(1).write.parquet(f"{out}/manifest")
     return out
 
 
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt folder under ``folder`` whose manifest was committed, if any."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/manifest/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    paths = sorted(str(st.getPath().getParent().getParent().toString()) for st in found)
+    return paths[0]
+
+
 def detector_path(spark: SparkSession, data_dir: str, sample_size: int = DEFAULT_SAMPLE_SIZE,
                   seed: int = DEFAULT_SEED) -> str:
-    """Artifact folder of a detector trained on ``data_dir`` (trained now if not there yet)."""
+    """Artifact folder of a detector trained on ``data_dir`` (trained now if not there yet).
+
+    Every training run writes a fresh attempt folder; the manifest is written
+    last, so an attempt counts only once it is complete and nothing is ever
+    overwritten.
+    """
     key = _input_key(spark, data_dir, (sample_size, seed, "rf", clf.DEFAULT_TREES, clf.DEFAULT_DEPTH,
                                        iforest.DEFAULT_TREES))
-    out = f"{work_root(spark)}/detectors/{key}"
-    if not _fs_exists(spark, f"{out}/manifest/_SUCCESS"):
-        train_detector_artifacts(spark, data_dir, out, sample_size, seed)
-    return out
+    folder = f"{work_root(spark)}/detectors/{key}"
+    done = _committed_attempt(spark, folder)
+    if done is not None:
+        return done
+    return train_detector_artifacts(spark, data_dir, f"{folder}/{uuid.uuid4().hex}", sample_size, seed)
 
 
 def load_detector(spark: SparkSession, path: str) -> Detector:

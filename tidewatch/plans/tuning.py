@@ -51,7 +51,7 @@ def sweep_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = No
     calibration = outcomes.filter(F.col("split") == "test")
     table = thresholds.sweep(spark, candidates, calibration)
     out = out_dir or new_run_dir(spark, "sweep")
-    table.write.mode("overwrite").parquet(f"{out}/sweep")
+    table.write.parquet(f"{out}/sweep")
     table = spark.read.parquet(f"{out}/sweep")
     chosen = table.filter("chosen").first()
     config = inputs.config(spark, data_dir)
@@ -61,7 +61,7 @@ def sweep_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = No
         lines = settings_lines(version, None, int(chosen["percentile"]), float(chosen["threshold_6dp"]),
                                int(latest["b"] if latest["b"] is not None else 0))
         spark.createDataFrame(lines, "config_version long, written_at timestamp, line_no int, line string") \
-            .withColumn("written_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{out}/detector_settings")
+            .withColumn("written_at", F.current_timestamp()).write.parquet(f"{out}/detector_settings")
     return table
 
 

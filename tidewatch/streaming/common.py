@@ -1,16 +1,20 @@
 """Sources and exactly-once sinks shared by the streaming jobs.
 
 Sink contract: each micro-batch writes its rows into its own folder
-``<sink>/batch_id=<N>`` with overwrite.  After a failure Spark re-runs the
-last uncommitted batch with the same id and the same input (offsets are in the
-checkpoint), so the batch rewrites the same folder: nothing is lost and
-nothing is written twice.  Readers see the union of the batch folders; for
-upserted results (running aggregates) they keep, per key, the row of the
-latest batch.
+``<sink>/batch_id=<N>/attempt=<id>``.  After a failure Spark re-runs the last
+uncommitted batch with the same id and the same input (offsets are in the
+checkpoint).  A replayed batch whose earlier attempt already committed (its
+``_SUCCESS`` marker exists) writes nothing; otherwise it writes a new attempt
+folder.  An attempt that failed midway left no data files (the commit
+protocol only publishes complete output), so nothing is lost, nothing is
+written twice and nothing is ever deleted.  Readers see the union of the
+batch folders; for upserted results (running aggregates) they keep, per key,
+the row of the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,19 +48,32 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when some attempt under ``folder`` has published its output."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return bool(found)
+
+
 def batch_folder_writer(sink: str, prepare: Callable[[DataFrame, int], DataFrame] | None = None,
                         extra_sinks: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
-    """foreachBatch function writing each micro-batch to ``<sink>/batch_id=<N>`` (overwrite).
+    """foreachBatch function writing each micro-batch once to ``<sink>/batch_id=<N>/attempt=<id>``.
 
     ``prepare`` turns the micro-batch into the rows to write (any batch API);
     ``extra_sinks`` maps further sink folders to functions of the prepared rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        attempt = uuid.uuid4().hex
         rows = prepare(batch, batch_id) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        for path, select in (extra_sinks or {}).items():
-            select(rows).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        targets = [(sink, lambda r: r), *(extra_sinks or {}).items()]
+        for path, select in targets:
+            folder = f"{path}/batch_id={batch_id}"
+            if not _committed(spark, folder):
+                select(rows).write.parquet(f"{folder}/attempt=a{attempt}")
 
     return write
 
@@ -79,7 +96,7 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType | None = N
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(sink)
+    return reader.parquet(sink).drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
