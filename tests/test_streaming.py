@@ -125,3 +125,28 @@ def test_late_detections_found_by_arrival_order(spark):
     log = spark.createDataFrame(rows, "detection_id long, logged_at timestamp")
     late = {r["detection_id"] for r in late_detections(log, 600).collect()}
     assert late == {3}
+
+
+def test_bounded_dedup_horizon_gives_the_same_alerts(spark, staged, scratch_dir):
+    src, dst = staged
+    paths = _split_table(src, f"{scratch_dir}/all", "detection_log", 3)
+    folder = f"{dst}/detection_log.parquet"
+    os.makedirs(folder)
+    for p in paths:
+        shutil.copy(p, folder)
+    from tidewatch.streaming.common import batch_folder_writer, run_available
+
+    batch = alert_ops.alert_records(inputs.graded(spark, src))
+    results = {}
+    for horizon in ("30 days", "1 day"):
+        alerts = alert_ops.alert_records(sd.graded_stream(spark, dst, 1, dedup_horizon=horizon))
+        out = f"{scratch_dir}/bounded-{horizon.replace(' ', '')}"
+        run_available(alerts, batch_folder_writer(f"{out}/alerts"), f"{out}/checkpoint")
+        results[horizon] = sd.alerts_sink(spark, out)
+    # a horizon covering the whole log gives exactly the batch alerts
+    ok, why = same_rows(results["30 days"].collect(), batch.select(*results["30 days"].columns).collect())
+    assert ok, why
+    # a short horizon with files arriving newest first drops late records, never duplicates
+    short = results["1 day"]
+    assert short.count() == short.select("detection_id").distinct().count() <= batch.count()
+    assert short.join(batch, "detection_id", "left_anti").count() == 0

@@ -35,17 +35,18 @@ def dedupe_detections(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["detection_id"])
 
 
-def grade_detections(log: DataFrame, config: DataFrame) -> DataFrame:
+def grade_detections(log: DataFrame, config: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Grade every distinct detection (see module docstring).
 
     ``config`` is the typed settings table (one row per version, a handful of
     rows that do not grow with the log), joined by broadcast on the version.
+    ``deduplicated`` skips the dedup step for input that is already distinct.
     """
     predicted, confidence = argmax_class(F.col("class_probs"))
     thresholds = F.broadcast(config.select("config_version", F.col("threshold").alias("_threshold")))
+    distinct = log if deduplicated else dedupe_detections(log)
     graded = (
-        dedupe_detections(log)
-        .join(thresholds, "config_version", "left")
+        distinct.join(thresholds, "config_version", "left")
         .withColumn("predicted_class", predicted)
         .withColumn("confidence", confidence)
         .withColumn(

@@ -51,9 +51,13 @@ def check_flow_source(spark: SparkSession, data_dir: str) -> DataFrame:
         raw.select("source_file", "line_no", "record_id", "ts"), ["source_file"], ["line_no", "record_id"], "ts", "_prior_max"
     )
     late = prior.groupBy("source_file").agg(F.count_if(F.col("ts") < F.col("_prior_max")).alias("late_rows"))
-    content = [c for c in raw.columns if c not in ("record_id", "line_no")]
+    # Rows are compared through two independent content hashes (96 bits), so
+    # only (file, hashes) is shuffled instead of whole rows; a false match needs
+    # a collision in both.
+    content = [F.col(c) for c in raw.columns if c not in ("record_id", "line_no", "source_file")]
     repeated = (
-        raw.groupBy(*content)
+        raw.select("source_file", F.xxhash64(*content).alias("_h1"), F.hash(*content).alias("_h2"))
+        .groupBy("source_file", "_h1", "_h2")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy("source_file")
         .agg(F.sum(F.col("_copies") - 1).alias("repeated_rows"))

@@ -157,8 +157,22 @@ def detector_path(spark: SparkSession, data_dir: str, sample_size: int = DEFAULT
     return train_detector_artifacts(spark, data_dir, f"{folder}/{uuid.uuid4().hex}", sample_size, seed)
 
 
+_LOADED: dict[tuple[str, str], Detector] = {}
+
+
 def load_detector(spark: SparkSession, path: str) -> Detector:
-    """Read every artifact of a trained detector back from storage."""
+    """Read every artifact of a trained detector back from storage.
+
+    A committed artifact folder never changes, so a detector read once is kept
+    for the rest of the application.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        _LOADED[key] = _read_detector(spark, path)
+    return _LOADED[key]
+
+
+def _read_detector(spark: SparkSession, path: str) -> Detector:
     manifest = spark.read.parquet(f"{path}/manifest").first()
     labels = spark.read.parquet(f"{path}/labels")
     return Detector(
