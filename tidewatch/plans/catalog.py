@@ -34,7 +34,7 @@ JOB_NAMES: list[str] = [
     "classification_report", "confusion_matrix", "tier1_sanity", "tier2_catch_rate", "tier2_catch_by_type",
     "tier2_false_alarms", "system_detection", "action_distribution", "alert_distribution", "alert_crosstab",
     "agent_correctness", "action_by_attack_type", "missed_attacks", "policy_value", "evaluate_agent",
-    "evaluate_detector",
+    "evaluate_detector", "detection_by_version",
     # training and scoring
     "fit_scaler", "apply_scaler", "assert_real_scaler", "fit_classifier", "score_classifier",
     "fit_isolation_forest", "score_isolation_forest", "save_load_detector", "check_detector", "score_flows",

@@ -8,6 +8,10 @@ report table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewatch.functions.expressions import pct
+from tidewatch.schema import BENIGN
 
 from tidewatch.operators import reports
 from tidewatch.plans import inputs
@@ -87,3 +91,34 @@ def evaluate_detector(spark: SparkSession, data_dir: str, out_dir: str | None =
         f"{out}/report"
     )
     return spark.read.parquet(f"{out}/report")
+
+
+def detection_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection and false-alarm rates per settings version the detector ran with.
+
+    Each version has its own anomaly threshold, so this shows what every
+    deployed setting caught (attacks flagged by either tier) and what it cost
+    (BENIGN flows flagged), next to the threshold itself.  One aggregation over
+    the outcomes; the settings table joins by broadcast.
+    """
+    caught = F.coalesce(F.col("predicted_class") != F.lit(BENIGN), F.lit(True)) | F.col("anomalous")
+    benign = F.col("true_class") == F.lit(BENIGN)
+    per_version = inputs.outcomes(spark, data_dir).groupBy("config_version").agg(
+        F.count_if(F.col("is_attack")).alias("attacks"),
+        F.count_if(F.col("is_attack") & caught).alias("detected"),
+        F.count_if(benign).alias("benign"),
+        F.count_if(benign & caught).alias("false_alarms"),
+        F.count_if(benign & F.col("anomalous")).alias("t2_false_alarms"),
+    )
+    config = F.broadcast(inputs.config(spark, data_dir).select("config_version", "threshold"))
+    return per_version.join(config, "config_version", "left").select(
+        "config_version",
+        "threshold",
+        "attacks",
+        "detected",
+        pct(F.col("detected"), F.col("attacks")).alias("detection_pct"),
+        "benign",
+        "false_alarms",
+        pct(F.col("false_alarms"), F.col("benign")).alias("false_alarm_pct"),
+        pct(F.col("t2_false_alarms"), F.col("benign")).alias("t2_false_alarm_pct"),
+    )

@@ -614,6 +614,20 @@ STREAM_MINUTE_COUNTS_SQL = _with(
 )
 
 
+DETECTION_BY_VERSION_SQL = _with(
+    OUTCOMES_CTE,
+    f"""SELECT o.config_version, any_value(c.threshold) AS threshold,
+              count(*) FILTER (WHERE is_attack) AS attacks,
+              count(*) FILTER (WHERE is_attack AND {_CAUGHT}) AS detected,
+              {_pct(f'count(*) FILTER (WHERE is_attack AND {_CAUGHT})', 'count(*) FILTER (WHERE is_attack)')} AS detection_pct,
+              count(*) FILTER (WHERE true_class = 'BENIGN') AS benign,
+              count(*) FILTER (WHERE true_class = 'BENIGN' AND {_CAUGHT}) AS false_alarms,
+              {_pct(f"count(*) FILTER (WHERE true_class = 'BENIGN' AND {_CAUGHT})", "count(*) FILTER (WHERE true_class = 'BENIGN')")} AS false_alarm_pct,
+              {_pct("count(*) FILTER (WHERE true_class = 'BENIGN' AND anomalous)", "count(*) FILTER (WHERE true_class = 'BENIGN')")} AS t2_false_alarm_pct
+       FROM outcomes2 o LEFT JOIN cfg c USING (config_version) GROUP BY o.config_version""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL for every job whose result plain SQL can state."""
     found = {}
