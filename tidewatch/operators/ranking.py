@@ -35,10 +35,24 @@ from tidewatch.session import reliable_checkpoint
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits.
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Range partitions for ``df``: about 128 MB of estimated input each.
+
+    The estimate is the optimizer's size statistic of the plan; the count is
+    kept between 1 and four times the session's shuffle partitions, so tiny
+    inputs do not pay for hundreds of empty tasks and large ones spread out.
+    """
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return shuffle
+    return max(1, min(4 * shuffle, -(-size // TARGET_PARTITION_BYTES)))
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
