@@ -1,6 +1,6 @@
 """Sources and exactly-once sinks shared by the streaming jobs.
 
-Sink contract: each micro-batch writes its rows into its own folder
+How the sinks work: each micro-batch writes its rows into its own folder
 ``<sink>/batch_id=<N>/attempt=<id>``.  After a failure Spark re-runs the last
 uncommitted batch with the same id and the same input (offsets are in the
 checkpoint).  A replayed batch whose earlier attempt already committed (its
