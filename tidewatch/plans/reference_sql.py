@@ -628,6 +628,34 @@ DETECTION_BY_VERSION_SQL = _with(
 )
 
 
+_CLASS_LIST_CTE = """,
+classes AS (SELECT list_sort(list_distinct(flatten(list(map_keys(class_probs))))) AS c FROM log)"""
+
+CLASS_PROB_VECTOR_SQL = _with(
+    GRADED_CTE + _CLASS_LIST_CTE,
+    "SELECT detection_id, list_transform(c, lambda k: coalesce(class_probs[k], 0.0)) AS probs FROM log, classes",
+)
+
+OBSERVE_STATELESS_SQL = _with(
+    GRADED_CTE + _CLASS_LIST_CTE,
+    """SELECT detection_id, flatten([s, s, s, s, s]) AS observation FROM (
+         SELECT detection_id,
+                list_concat(list_transform(c, lambda k: coalesce(class_probs[k], 0.0)),
+                            [coalesce(anomaly_score, 0.0), 0.0]) AS s
+         FROM log, classes)""",
+)
+
+TOP_CLASSES_SQL = _with(
+    GRADED_CTE,
+    """SELECT detection_id,
+              list_transform(
+                list_slice(list_sort(list_transform(map_entries(class_probs),
+                  lambda e: {'neg': -coalesce(e.value, -1e300), 'k': e.key, 'v': e.value})), 1, 5),
+                lambda s: {'class_name': s.k, 'prob': round_even(s.v, 4)}) AS top_classes
+       FROM log""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL for every job whose result plain SQL can state."""
     found = {}
