@@ -656,6 +656,29 @@ TOP_CLASSES_SQL = _with(
 )
 
 
+OBSERVE_WINDOWED_SQL = _with(
+    GRADED_CTE + _CLASS_LIST_CTE + """,
+rated AS (
+  SELECT *, avg(CASE WHEN predicted_class = 'BENIGN' THEN 0.0 ELSE 1.0 END) OVER (
+           PARTITION BY host_id ORDER BY logged_at, detection_id ROWS BETWEEN 100 PRECEDING AND CURRENT ROW) AS rate
+  FROM graded
+),
+sig AS (
+  SELECT detection_id, host_id, logged_at,
+         list_concat(list_transform(c, lambda k: coalesce(class_probs[k], 0.0)),
+                     [coalesce(anomaly_score, 0.0), rate]) AS s
+  FROM rated, classes
+)""",
+    """SELECT detection_id, host_id, timezone('UTC', logged_at) AS logged_at,
+              flatten([coalesce(lag(s, 4) OVER w, first_value(s) OVER w),
+                       coalesce(lag(s, 3) OVER w, first_value(s) OVER w),
+                       coalesce(lag(s, 2) OVER w, first_value(s) OVER w),
+                       coalesce(lag(s, 1) OVER w, first_value(s) OVER w),
+                       s]) AS observation
+       FROM sig WINDOW w AS (PARTITION BY host_id ORDER BY logged_at, detection_id)""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL for every job whose result plain SQL can state."""
     found = {}
