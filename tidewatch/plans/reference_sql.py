@@ -679,6 +679,62 @@ sig AS (
 )
 
 
+SWEEP_THRESHOLD_SQL = _with(
+    SPLIT_CTE + ",\n" + OUTCOMES_CTE + f""",
+cand AS (
+  SELECT CAST(unnest([5, 7, 9, 11, 13, 15]) AS INTEGER) AS percentile,
+         unnest(quantile_cont(s, [0.05, 0.07, 0.09, 0.11, 0.13, 0.15])) AS threshold
+  FROM ({_TRAIN_BENIGN_SCORES})
+),
+calib AS (
+  SELECT o.* FROM outcomes2 o JOIN boosted b USING (record_id)
+  WHERE b.split = 'test' AND o.anomaly_score IS NOT NULL
+),
+rates AS (
+  SELECT c.percentile, c.threshold,
+         CASE WHEN (SELECT count(*) FROM calib WHERE is_attack AND predicted_class = 'BENIGN') = 0 THEN 100.0
+              ELSE 100.0 * (SELECT count(*) FROM calib WHERE is_attack AND predicted_class = 'BENIGN'
+                                                        AND anomaly_score < c.threshold)
+                   / (SELECT count(*) FROM calib WHERE is_attack AND predicted_class = 'BENIGN') END AS tpr,
+         CASE WHEN (SELECT count(*) FROM calib WHERE true_class = 'BENIGN') = 0 THEN 0.0
+              ELSE 100.0 * (SELECT count(*) FROM calib WHERE true_class = 'BENIGN' AND anomaly_score < c.threshold)
+                   / (SELECT count(*) FROM calib WHERE true_class = 'BENIGN') END AS fpr
+  FROM cand c
+),
+winner AS (
+  SELECT coalesce((SELECT percentile FROM rates WHERE fpr <= 5.0 ORDER BY tpr DESC, percentile LIMIT 1), 5) AS p
+)""",
+    """SELECT percentile, threshold, tpr, fpr, percentile = (SELECT p FROM winner) AS chosen,
+              round(threshold, 6) AS threshold_6dp FROM rates""",
+)
+
+FIT_POLICY_TABLE_SQL = _with(
+    SPLIT_CTE + ",\n" + OUTCOMES_CTE + """,
+rated AS (
+  SELECT detection_id, avg(CASE WHEN predicted_class = 'BENIGN' THEN 0.0 ELSE 1.0 END) OVER (
+           PARTITION BY host_id ORDER BY logged_at, detection_id ROWS BETWEEN 100 PRECEDING AND CURRENT ROW) AS rate
+  FROM graded
+),
+buckets AS (
+  SELECT o.predicted_class, CAST(least(9, floor(o.confidence * 10)) AS INTEGER) AS conf_decile, o.anomalous,
+         CAST(least(3, floor(r.rate * 4)) AS INTEGER) AS rate_bucket, o.is_attack
+  FROM outcomes2 o JOIN boosted b USING (record_id) JOIN rated r USING (detection_id)
+  WHERE b.split = 'train'
+),
+tab AS (
+  SELECT predicted_class, conf_decile, anomalous, rate_bucket, count(*) AS rows,
+         avg(CAST(is_attack AS DOUBLE)) AS q
+  FROM buckets GROUP BY ALL
+)""",
+    """SELECT predicted_class, conf_decile, anomalous, rate_bucket, rows, q AS attack_rate,
+              CASE WHEN 5 - 20 * q >= greatest(5 - 20 * q, -0.5 + 5.5 * q, -2 + 10 * q, -1 + 7 * q) - 1e-12 THEN 'ALLOW'
+                   WHEN -0.5 + 5.5 * q >= greatest(-0.5 + 5.5 * q, -2 + 10 * q, -1 + 7 * q) - 1e-12 THEN 'THROTTLE'
+                   WHEN -2 + 10 * q >= greatest(-2 + 10 * q, -1 + 7 * q) - 1e-12 THEN 'DROP'
+                   ELSE 'HONEYPOT' END AS best_action
+       FROM tab""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL for every job whose result plain SQL can state."""
     found = {}
