@@ -735,6 +735,50 @@ tab AS (
 )
 
 
+def _best_action_sql(q: str) -> str:
+    return f"""CASE WHEN 5 - 20 * {q} >= greatest(5 - 20 * {q}, -0.5 + 5.5 * {q}, -2 + 10 * {q}, -1 + 7 * {q}) - 1e-12 THEN 'ALLOW'
+                 WHEN -0.5 + 5.5 * {q} >= greatest(-0.5 + 5.5 * {q}, -2 + 10 * {q}, -1 + 7 * {q}) - 1e-12 THEN 'THROTTLE'
+                 WHEN -2 + 10 * {q} >= greatest(-2 + 10 * {q}, -1 + 7 * {q}) - 1e-12 THEN 'DROP'
+                 ELSE 'HONEYPOT' END"""
+
+
+def _reward_of(action: str) -> str:
+    return _REWARD.replace("CASE action ", f"CASE {action} ")
+
+
+COMPARE_POLICIES_SQL = _with(
+    SPLIT_CTE + ",\n" + OUTCOMES_CTE + f""",
+rated AS (
+  SELECT detection_id, avg(CASE WHEN predicted_class = 'BENIGN' THEN 0.0 ELSE 1.0 END) OVER (
+           PARTITION BY host_id ORDER BY logged_at, detection_id ROWS BETWEEN 100 PRECEDING AND CURRENT ROW) AS rate
+  FROM graded
+),
+keyed AS (
+  SELECT o.*, b.split, CAST(least(9, floor(o.confidence * 10)) AS INTEGER) AS conf_decile,
+         CAST(least(3, floor(r.rate * 4)) AS INTEGER) AS rate_bucket,
+         least(1.0, greatest(0.0, coalesce(1.0 - o.class_probs['BENIGN'], 1.0))) AS q
+  FROM outcomes2 o JOIN boosted b USING (record_id) JOIN rated r USING (detection_id)
+),
+tab AS (
+  SELECT predicted_class, conf_decile, anomalous, rate_bucket, avg(CAST(is_attack AS DOUBLE)) AS aq
+  FROM keyed WHERE split = 'train' GROUP BY ALL
+),
+tested AS (
+  SELECT k.is_attack, k.action AS logged_action, {_best_action_sql('k.q')} AS rule_action,
+         coalesce(CASE WHEN t.aq IS NOT NULL THEN {_best_action_sql('t.aq')} END, {_best_action_sql('k.q')}) AS table_action
+  FROM keyed k LEFT JOIN tab t
+    ON t.predicted_class = k.predicted_class AND t.conf_decile = k.conf_decile
+   AND t.anomalous = k.anomalous AND t.rate_bucket = k.rate_bucket
+  WHERE k.split = 'test'
+)""",
+    f"""SELECT policy, count(*) AS rows, sum(r) AS total_reward, avg(r) AS mean_reward FROM (
+          SELECT 'logged' AS policy, {_reward_of('logged_action')} AS r FROM tested
+          UNION ALL SELECT 'expected_reward', {_reward_of('rule_action')} FROM tested
+          UNION ALL SELECT 'learned_table', {_reward_of('table_action')} FROM tested)
+       GROUP BY policy""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL for every job whose result plain SQL can state."""
     found = {}
