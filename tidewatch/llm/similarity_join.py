@@ -34,7 +34,7 @@ COUNTED_TOGETHER = 2_000_000
 # A token in so many documents is popular; only so many of the most popular are told apart from the rest.
 POPULAR, MOST_POPULAR = 32, 1 << 18
 # Sets verified in one task; larger groups are verified block against block.
-BLOCK = 2000
+BLOCK = 1000
 
 
 def sketches(sets: list[np.ndarray]) -> list[bytes]:
@@ -131,8 +131,12 @@ def verified_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 tokens = np.frombuffer(b"".join(batch.column("tokens").slice(a, b - a).to_pylist()), np.uint64)
                 sizes, keys = n[a:b], key[a:b]
                 shared = intersections(tokens, np.repeat(np.arange(b - a), sizes), b - a)
-                links = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-                yield edges_table(keys, keys[components_of(lambda i, o: links[i, o], b - a)])
+
+                def similar(i: int, others: np.ndarray) -> np.ndarray:
+                    both = shared[i, others].astype(np.int64)
+                    return 100 * both >= percent * (sizes[i] + sizes[others] - both)
+
+                yield edges_table(keys, keys[components_of(similar, b - a)])
 
     return link
 
@@ -150,7 +154,7 @@ def intersections(tokens: np.ndarray, owner: np.ndarray, sets: int, slice_: int
         member = np.zeros((sets, min(slice_, int(number[-1]) + 1 - first)), np.float32)
         member[owner[a:b], number[a:b] - first] = 1
         shared += member @ member.T
-    return shared.astype(np.int64)
+    return shared
 
 
 def in_buckets(rows: DataFrame, step: Callable, schema: str = "a bigint, b bigint") -> DataFrame:
