@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.shipping import ship_with_tasks
 from tidewatch.llm.components import connect
 from tidewatch.llm.shingles import ShingleHasher, mix, text_chunks
-from tidewatch.llm.tables import corpus_table, saved
+from tidewatch.llm.tables import corpus_table, if_small, saved
 
 ship_with_tasks(__name__)
 
@@ -249,12 +249,13 @@ def similar_documents(documents: DataFrame, width: int, percent: int, orders: in
                 pa.array(sketches(sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary()),
             ], ["key", "component", "n", "sketch", "tokens"])
 
-    one_each = (
+    one_each = saved(
         members.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-        .join(groups, F.col("key") == F.col("node")).select("doc_id", "key", "component")
+        .join(groups, F.col("key") == F.col("node")).select("doc_id", "key", "component"),
+        "similar-classes",
     )
     sets = saved(
-        documents.join(one_each, "doc_id").select("text", "key", "component")
+        documents.join(if_small(one_each), "doc_id").select("text", "key", "component")
         .mapInArrow(whole_sets, "key bigint, component bigint, n bigint, sketch binary, tokens binary"),
         "similar-sets",
     )
@@ -276,12 +277,14 @@ def similar_documents(documents: DataFrame, width: int, percent: int, orders: in
             next_buckets, "bucket bigint, key bigint, n bigint, sketch binary"
         )
         groups = saved(connect(in_buckets(narrowed, plausible_links(percent))), "similar-groups")
-        sets = sets.drop("component").join(groups.withColumnRenamed("node", "key"), "key")
+        if order + 1 < orders:
+            sets = sets.drop("component").join(groups.withColumnRenamed("node", "key"), "key")
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    blocks = saved(groups.join(blocks, "component").select(F.col("node").alias("key"), "component", "blocks"), "similar-blocks")
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = sets.join(blocks, "component").withColumn("own", own).withColumn("other", other).select(
+    dealt = sets.select("key", "n", "tokens").join(if_small(blocks), "key").withColumn("own", own).withColumn("other", other).select(
         F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "key", "n", "tokens"
     )
     linked = saved(connect(in_buckets(dealt, verified_links(percent))), "similar-components")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.session import new_run_dir
 
@@ -23,3 +24,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A join side of a few narrow columns, marked for broadcast if it has at most ``rows`` rows; else Spark shuffles."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
