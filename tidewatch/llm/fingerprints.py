@@ -27,11 +27,11 @@ ship_with_tasks(__name__)
 EXACT_LANES = 8
 LIKENESS_LANES = 256
 _SEEDS = mix(np.arange(1, EXACT_LANES + 1, dtype=np.uint64)) | np.uint64(1)
-_BYTES = 8 * (EXACT_LANES + 1) + LIKENESS_LANES
+_BYTES = 8 * EXACT_LANES + LIKENESS_LANES
 
 
 def vectors(data: np.ndarray, offsets: np.ndarray, words: WordHasher) -> tuple[np.ndarray, np.ndarray]:
-    """Exact lanes (with the number of word pairs as the last) and likeness lanes of each text."""
+    """Exact lanes and likeness lanes of each text."""
     texts = len(offsets) - 1
     sums = words.sums(data)
     breaks = np.flatnonzero(data == 10)
@@ -40,7 +40,7 @@ def vectors(data: np.ndarray, offsets: np.ndarray, words: WordHasher) -> tuple[n
     paragraphs = np.searchsorted(breaks, offsets[1:]) - np.searchsorted(breaks, offsets[:-1]) + 1
     owner = np.repeat(np.arange(texts), paragraphs)
     ends = np.sort(np.concatenate([offsets[1:], breaks]), kind="stable")
-    exact = np.zeros((texts, EXACT_LANES + 1), np.uint64)
+    exact = np.zeros((texts, EXACT_LANES), np.uint64)
     digest = words.hashes(sums, starts, ends) + mix((ends - starts).astype(np.uint64))
     first = np.concatenate([[0], np.cumsum(paragraphs)[:-1]])
     for lane, seed in enumerate(_SEEDS):
@@ -55,7 +55,6 @@ def vectors(data: np.ndarray, offsets: np.ndarray, words: WordHasher) -> tuple[n
     lane = (mixed >> np.uint64(56)).astype(np.int64)
     sign = (mixed & np.uint64(1)).astype(np.int64) * 2 - 1
     counts = np.bincount(text * LIKENESS_LANES + lane, sign, texts * LIKENESS_LANES).astype(np.int64)
-    exact[:, -1] = np.bincount(text, minlength=texts)
     return exact, (counts & 255).astype(np.uint8).reshape(texts, LIKENESS_LANES)
 
 
@@ -65,7 +64,7 @@ def encode(exact: np.ndarray, likeness: np.ndarray) -> str:
 
 def decode(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw, "<u8", EXACT_LANES + 1), np.frombuffer(raw, np.uint8, offset=8 * (EXACT_LANES + 1))
+    return np.frombuffer(raw, "<u8", EXACT_LANES), np.frombuffer(raw, np.uint8, offset=8 * EXACT_LANES)
 
 
 def text_fingerprint(text: str) -> str:
@@ -101,17 +100,21 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    """1 for equal fingerprints; else the estimated share of word pairs, of both texts, that the other has too."""
-    raw = [np.frombuffer(b"".join(map(base64.b64decode, x.to_pylist())), np.uint8).reshape(-1, _BYTES) for x in (left, right)]
-    (a, b), head = raw, 8 * (EXACT_LANES + 1)
-    apart = (a[:, head:] - b[:, head:]).astype(np.int8).astype(np.int64)
-    pairs = sum(np.ascontiguousarray(x[:, head - 8 : head]).view("<u8")[:, 0].astype(float) for x in raw)
-    near = np.clip(1 - (apart**2).sum(1) / np.maximum(pairs, 1), 0, 1) * (pairs > 0)
+    """1 for equal fingerprints; else how much of the counts of word pairs both have in common, as estimated."""
+    a, b = (np.frombuffer(b"".join(map(base64.b64decode, x.to_pylist())), np.uint8).reshape(-1, _BYTES) for x in (left, right))
+
+    def squares(lanes: np.ndarray) -> np.ndarray:
+        return (lanes[:, 8 * EXACT_LANES :].view(np.int8).astype(np.int64) ** 2).sum(1)
+
+    both = squares(a) + squares(b)
+    near = np.clip(1 - squares(a - b) / np.maximum(both, 1), 0, 1) * (both > 0)
     return pa.array(np.where((a == b).all(1), 1.0, near))
 
 
 def with_next(documents: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, text) with ``next_text``, that of the next doc_id; after the last comes the first.
+    """``documents`` (doc_id, text, fingerprint) with ``next_text`` and ``next_fingerprint`` of the next doc_id.
+
+    After the last one comes the first.
 
     Documents are dealt into ranges of ids.  The first one of each range is also given to
     the range before, so each document meets its successor without a global sort in one task.
@@ -123,7 +126,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     limits = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>")
     part = F.coalesce(F.size(F.filter(limits, lambda b: b <= F.col("doc_id"))), F.lit(0))
     place = F.struct("doc_id", F.xxhash64("text").alias("hash"))
-    rows = documents.select("doc_id", "text", place.alias("place"), F.when(F.col("doc_id").isNull(), 0).otherwise(part).alias("part"))
+    rows = documents.select("doc_id", "text", "fingerprint", place.alias("place"), F.when(F.col("doc_id").isNull(), 0).otherwise(part).alias("part"))
     firsts = sorted(rows.groupBy("part").agg(F.min("place").alias("first")).collect())  # one row for each range
     before = [(*f["first"], firsts[i - 1]["part"]) for i, f in enumerate(firsts)]
     seams = spark.createDataFrame(before, "id bigint, hash bigint, before int")
@@ -131,9 +134,10 @@ def with_next(documents: DataFrame) -> DataFrame:
     guests = F.when(F.col("before").isNull(), F.array(F.struct(F.col("part"), F.lit(False).alias("guest")))).otherwise(
         F.array(F.struct(F.col("part"), F.lit(False).alias("guest")), F.struct(F.col("before").alias("part"), F.lit(True).alias("guest")))
     )
-    dealt = rows.join(F.broadcast(seams), seam, "left").select("doc_id", "text", "place", F.inline(guests))
+    dealt = rows.join(F.broadcast(seams), seam, "left").select("doc_id", "text", "fingerprint", "place", F.inline(guests))
     order = Window.partitionBy("part").orderBy("guest", "place")
-    return dealt.withColumn("next_text", F.lead("text").over(order)).where("NOT guest").select("doc_id", "text", "next_text")
+    following = {f"next_{c}": F.lead(c).over(order) for c in ("text", "fingerprint")}
+    return dealt.withColumns(following).where("NOT guest").drop("place", "part", "guest")
 
 
 def compare_fingerprints(documents: DataFrame) -> DataFrame:
@@ -146,10 +150,9 @@ def compare_fingerprints(documents: DataFrame) -> DataFrame:
     n = F.char_length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    rows = with_next(texts).select(
+    rows = with_next(texts.withColumn("fingerprint", fingerprint("text"))).select(
         "doc_id", n.cast("bigint").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        fingerprint("text").alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
-        fingerprint("next_text").alias("next_fingerprint"),
+        "fingerprint", fingerprint(edited).alias("edited_fingerprint"), "next_fingerprint",
     )
     return rows.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
