@@ -101,7 +101,7 @@ def identify_language(documents: DataFrame, rows: int = TRAINING_ROWS) -> DataFr
     """
     sample = labelled_sample(documents, documents.select("doc_id", "lang"), "lang", rows)
     learned = sample.where(F.col("text").rlike(r"\p{L}")).select("label", presence_bits("text")).limit(2 * rows).collect()
-    bits = np.array([np.frombuffer(r[1], np.uint8) for r in learned], np.uint8).reshape(len(learned), -1)
+    bits = np.array([np.frombuffer(r[1], np.uint8) for r in learned], np.uint8).reshape(len(learned), (1 << FEATURE_BITS) // 8)
     model = fit_language_model(bits, [r[0] for r in learned])
 
     @F.arrow_udf("struct<language:string,score:double>")

@@ -28,7 +28,8 @@ from tidewatch.llm.tables import corpus_table, if_small, saved
 ship_with_tasks(__name__)
 
 ORDERS = 2
-SKETCH = 64
+# Token classes of a sketch, and those added for sets of more than LONG tokens.
+SKETCH, FINE, LONG = 64, 1024, 1000
 # Tokens counted together before those seen once are set aside.
 COUNTED_TOGETHER = 2_000_000
 # A token in so many documents is popular; only so many of the most popular are told apart from the rest.
@@ -38,8 +39,36 @@ BLOCK = 1000
 
 
 def sketches(sets: list[np.ndarray]) -> list[bytes]:
-    """How many tokens of each set fall into each of 64 classes, up to 255."""
-    return [np.minimum(np.bincount((s & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes() for s in sets]
+    """How many tokens of each set fall into each class, up to 255; long sets are counted in finer classes, too."""
+
+    def counts(s: np.ndarray, classes: int) -> bytes:
+        found = np.bincount((s & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+        return np.minimum(found, 255).astype(np.uint8).tobytes()
+
+    return [counts(s, SKETCH) + (counts(s, FINE) if len(s) > LONG else b"") for s in sets]
+
+
+class Sketches:
+    """Tells which sets may be similar enough, by an upper bound of what they share."""
+
+    def __init__(self, n: np.ndarray, raw: list[bytes], percent: int):
+        self.n, self.percent = n, percent
+        self.coarse = np.frombuffer(b"".join(r[:SKETCH] for r in raw), np.uint8).reshape(-1, SKETCH)
+        self.fine = {i: np.frombuffer(r, np.uint8, offset=SKETCH) for i, r in enumerate(raw) if len(r) > SKETCH}
+
+    def enough(self, n: np.ndarray, m: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        shared = np.minimum((n + m - apart) // 2, np.minimum(n, m))
+        return 100 * shared >= self.percent * (n + m - shared)
+
+    def allow(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of set numbers (a, b), or one a and many b."""
+        apart = np.abs(self.coarse[a].astype(np.int16) - self.coarse[b]).sum(-1)
+        allowed = self.enough(self.n[a], self.n[b], apart)
+        for k in np.flatnonzero(allowed) if self.fine else ():
+            i, j = int(a if np.ndim(a) == 0 else a[k]), int(b[k])
+            if i in self.fine and j in self.fine:
+                allowed[k] = self.enough(self.n[i], self.n[j], np.abs(self.fine[i].astype(np.int16) - self.fine[j]).sum())
+        return allowed
 
 
 def first_tokens(tokens: np.ndarray, order: int, percent: int, popular: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -95,25 +124,18 @@ def edges_table(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 def plausible_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links the sets of each bucket whose sizes and sketches allow the required overlap."""
 
-    def allowed(n: np.ndarray, s: np.ndarray, m: np.ndarray, t: np.ndarray) -> np.ndarray:
-        shared = (n + m - np.abs(s.astype(np.int16) - t).sum(-1)) // 2
-        shared = np.minimum(shared, np.minimum(n, m))
-        return 100 * shared >= percent * (n + m - shared)
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in grouped(batches, "bucket"):
             bucket, key, n = (batch.column(c).to_numpy() for c in ("bucket", "key", "n"))
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+            marks = Sketches(n, batch.column("sketch").to_pylist(), percent)
             starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
             sizes = np.diff(np.r_[starts, len(bucket)])
             two = starts[sizes == 2]
-            two = two[allowed(n[two], sketch[two], n[two + 1], sketch[two + 1])]
+            two = two[marks.allow(two, two + 1)]
             yield edges_table(key[two + 1], key[two])
             for a, m in zip(starts[sizes > 2], sizes[sizes > 2]):
-                own, keys = slice(a, a + m), key[a : a + m]
-                sizes_, marks = n[own], sketch[own]
-                leader = components_of(lambda i, o: allowed(sizes_[i], marks[i], sizes_[o], marks[o]), m)
-                yield edges_table(keys, keys[leader])
+                leader = components_of(lambda i, others: marks.allow(a + i, a + others), m)
+                yield edges_table(key[a : a + m], key[a + leader])
 
     return link
 
