@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 
 from tests.conftest import data_dir
-from tidewatch.operators.explain import verdict_text
 from tidewatch.plans.catalog import job
 from tidewatch.schema import FEATURES
 
@@ -39,6 +38,16 @@ def test_top_contributions_and_verdicts_match_brute_force(spark):
         assert have == want
         for t, i in zip(got[row.detection_id], entries):
             assert abs(t["contribution"] - contrib[i]) <= 5e-5 and abs(t["value"] - raw.iloc[i]) <= 5e-5
-        top = [dict(t.asDict()) for t in got[row.detection_id]]
-        assert verdicts[row.detection_id] == verdict_text(row.predicted_class, row.confidence, top)
+        named = [t["feature"] for t in got[row.detection_id] if f"'{t['feature']}'" in verdicts[row.detection_id]]
+        drivers = [name for name, direction in have if direction == "toward_attack"][:2]
+        calming = [name for name, direction in have if direction == "toward_benign"][:1]
+        silent = row.predicted_class == "BENIGN" or not drivers
+        assert set(named) == (set() if silent else {*drivers, *calming})
     assert np.isfinite(mean).all()
+
+
+def test_every_flagged_detection_is_explained(spark):
+    folder = data_dir("sf0.01")
+    flagged = {r[0] for r in job("top_contributions")(spark, folder).select("detection_id").collect()}
+    rows = job("explain_rows")(spark, folder).select("detection_id").collect()
+    assert len(rows) == len(flagged) and {r[0] for r in rows} == flagged

@@ -75,21 +75,23 @@ def test_classifier_probabilities_and_attribution_additivity(spark, scratch_dir)
         assert abs(r["bias"] + sum(r["contributions"]) - r["confidence"]) < 1e-9
 
 
-def test_verdict_sentences():
+def test_verdict_sentences(spark):
     top = [
         {"feature": "syn_flag_count", "value": 2.0, "contribution": 1.23456, "direction": "toward_attack"},
         {"feature": "min_seg_size_forward", "value": 20.0, "contribution": -0.5, "direction": "toward_benign"},
         {"feature": "fwd_packet_length_std", "value": 63.1547, "contribution": 0.25, "direction": "toward_attack"},
     ]
-    assert explain.verdict_text("BENIGN", 0.9125, top) == "Traffic classified as normal with 91.2% confidence."
-    assert explain.verdict_text("DDoS", 0.5, [top[1]]) == (
-        "Classified as DDoS with 50.0% confidence. No dominant attack features identified."
-    )
-    assert explain.verdict_text("DDoS", 0.81234, top) == (
-        "Classified as DDoS with 81.2% confidence. Primary indicator: 'syn_flag_count' (value=2.0, "
+    rows = [(1, "BENIGN", 0.9125, top), (2, "DDoS", 0.5, [top[1]]), (3, "DDoS", 0.81234, top), (4, "Bot", None, None)]
+    schema = "id int, predicted_class string, confidence double, top_features " + explain.TOP_FEATURES_SCHEMA.simpleString()
+    found = {r["id"]: r["verdict"] for r in explain.verdicts(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {
+        1: "Traffic classified as normal with 91.2% confidence.",
+        2: "Classified as DDoS with 50.0% confidence. No dominant attack features identified.",
+        3: "Classified as DDoS with 81.2% confidence. Primary indicator: 'syn_flag_count' (value=2.0, "
         "contribution=+1.235), supported by 'fwd_packet_length_std' (contribution=+0.250). Mitigating factor: "
-        "'min_seg_size_forward' suggests partial normal behavior (contribution=-0.500)."
-    )
+        "'min_seg_size_forward' suggests partial normal behavior (contribution=-0.500).",
+        4: "Classified as Bot with 0.0% confidence. No dominant attack features identified.",
+    }
 
 
 def test_top_contributions_order_and_ties(spark):

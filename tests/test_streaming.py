@@ -15,6 +15,7 @@ from tidewatch.operators import windows
 from tidewatch.plans import inputs
 from tidewatch.streaming import detections as sd
 from tidewatch.streaming import requests as sr
+from tidewatch.streaming.common import batch_folder_writer, read_batches
 from tidewatch.streaming.late import late_detections
 from tidewatch.sources.requests import first_copy, parse_requests
 from tidewatch.sources.tables import read_table
@@ -150,3 +151,12 @@ def test_bounded_dedup_horizon_gives_the_same_alerts(spark, staged, scratch_dir)
     short = results["1 day"]
     assert short.count() == short.select("detection_id").distinct().count() <= batch.count()
     assert short.join(batch, "detection_id", "left_anti").count() == 0
+
+
+def test_rows_of_a_failed_attempt_do_not_count(spark, scratch_dir):
+    sink = f"{scratch_dir}/sink"
+    batch_folder_writer(sink)(spark.range(5), 0)
+    failed = f"{sink}/batch_id=0/attempt=failed"
+    spark.range(5).write.parquet(failed)
+    os.remove(f"{failed}/_SUCCESS")
+    assert read_batches(spark, sink).count() == 5

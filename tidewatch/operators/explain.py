@@ -88,44 +88,42 @@ def top_contributions(values: Column, contributions: Column, n: int = 5,
     )
 
 
-def verdict_text(predicted: str, confidence: float, top: Sequence[dict]) -> str:
-    """The analyst sentence for one flagged flow."""
-    pct_text = f"{confidence:.1%}"
-    if predicted == BENIGN:
-        return f"Traffic classified as normal with {pct_text} confidence."
-    attack = [t for t in top if t["direction"] == "toward_attack"]
-    benign = [t for t in top if t["direction"] != "toward_attack"]
-    head = f"Classified as {predicted} with {pct_text} confidence."
-    if not attack:
-        return f"{head} No dominant attack features identified."
-    first = attack[0]
-    text = (
-        f"{head} Primary indicator: '{first['feature']}' "
-        f"(value={float(first['value'])!r}, contribution={first['contribution']:+.3f})"
-    )
-    if len(attack) >= 2:
-        text += f", supported by '{attack[1]['feature']}' (contribution={attack[1]['contribution']:+.3f})"
-    if benign:
-        text += (
-            f". Mitigating factor: '{benign[0]['feature']}' suggests partial normal behavior "
-            f"(contribution={benign[0]['contribution']:+.3f})"
-        )
-    return text + "."
-
-
 @F.pandas_udf(T.StringType())
-def _verdict_udf(predicted: pd.Series, confidence: pd.Series, top: pd.Series) -> pd.Series:
-    out = []
-    for p, c, t in zip(predicted, confidence, top):
-        items = [] if t is None else [dict(x) if not isinstance(x, dict) else x for x in t]
-        out.append(verdict_text(p, float(c) if c is not None else 0.0, items))
-    return pd.Series(out)
+def _number_text(numbers: pd.Series, style: pd.Series) -> pd.Series:
+    """Correctly rounded text of numbers in Python's format styles; null stays null."""
+    return pd.Series([None if pd.isna(x) else format(float(x), f) for x, f in zip(numbers, style)])
 
 
 def verdicts(df: DataFrame, predicted: str = "predicted_class", confidence: str = "confidence",
              top: str = "top_features") -> DataFrame:
-    """Add ``verdict`` (the analyst sentence) to rows carrying a top-features array."""
-    return df.withColumn("verdict", _verdict_udf(F.col(predicted), F.col(confidence), F.col(top)))
+    """Add ``verdict`` (the analyst sentence) to rows carrying a top-features array.
+
+    Each clause is null when its feature is missing, and joining the clauses skips nulls.
+    """
+    features = F.coalesce(F.col(top), F.array().cast(TOP_FEATURES_SCHEMA))
+    drivers = F.filter(features, lambda f: f["direction"] == "toward_attack")
+    calming = F.get(F.filter(features, lambda f: f["direction"] == "toward_benign"), 0)
+    main, second = F.get(drivers, 0), F.get(drivers, 1)
+
+    def weight(feature: Column) -> Column:
+        return F.concat(F.lit("contribution="), _number_text(feature["contribution"], F.lit("+.3f")))
+
+    share = _number_text(F.coalesce(F.col(confidence), F.lit(0.0)), F.lit(".1%"))
+    reasons = F.concat_ws(
+        "",
+        F.concat(F.lit(" Primary indicator: '"), main["feature"], F.lit("' (value="),
+                 _number_text(main["value"], F.lit("")), F.lit(", "), weight(main), F.lit(")")),
+        F.concat(F.lit(", supported by '"), second["feature"], F.lit("' ("), weight(second), F.lit(")")),
+        F.concat(F.lit(". Mitigating factor: '"), calming["feature"],
+                 F.lit("' suggests partial normal behavior ("), weight(calming), F.lit(")")),
+        F.lit("."),
+    )
+    attack = F.concat(
+        F.lit("Classified as "), F.coalesce(F.col(predicted), F.lit("None")), F.lit(" with "), share, F.lit(" confidence."),
+        F.when(main.isNull(), F.lit(" No dominant attack features identified.")).otherwise(reasons),
+    )
+    normal = F.concat(F.lit("Traffic classified as normal with "), share, F.lit(" confidence."))
+    return df.withColumn("verdict", F.when(F.col(predicted) == BENIGN, normal).otherwise(attack))
 
 
 def forest_arrays(spark: SparkSession, model_path: str, num_classes: int) -> dict:

@@ -50,14 +50,21 @@ def build_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flagged detection: bias and per-feature contributions to the logged predicted class's
-    probability under the trained classifier (bias + sum = probability)."""
+    probability under the trained classifier (bias + sum = probability).
+
+    A class that the classifier never saw has probability 0: bias and contributions are 0."""
     det = load_detector(spark, detector_path(spark, data_dir))
     rows = scaler.apply_scaler(_flagged(spark, data_dir), det.scaler, FEATURES, "scaled")
-    known = rows.filter(F.col("predicted_class").isin(*det.classes))
+    seen = F.coalesce(F.col("predicted_class").isin(*det.classes), F.lit(False))
     attributions = explain.path_attributions(
-        spark, known, f"{det.path}/classifier", det.classes, id_col="detection_id",
+        spark, rows.filter(seen), f"{det.path}/classifier", det.classes, id_col="detection_id",
+    )
+    unseen = rows.filter(~seen).select(
+        "detection_id", F.col("predicted_class").alias("explained_class"), F.lit(0.0).alias("bias"),
+        F.array_repeat(F.lit(0.0), len(FEATURES)).alias("contributions"),
     )
-    return attributions.select(
+    attributions = attributions.select("detection_id", "explained_class", "bias", "contributions")
+    return attributions.unionByName(unseen).select(
         "detection_id", "explained_class", "bias",
         F.arrays_zip(F.array(*[F.lit(f) for f in FEATURES]).alias("feature"),
                      F.col("contributions").alias("contribution")).alias("contributions"),

@@ -56,7 +56,7 @@ def check_flow_source(spark: SparkSession, data_dir: str) -> DataFrame:
     # a collision in both.
     content = [F.col(c) for c in raw.columns if c not in ("record_id", "line_no", "source_file")]
     repeated = (
-        raw.select("source_file", F.xxhash64(*content).alias("_h1"), F.hash(*content).alias("_h2"))
+        raw.select("source_file", F.xxhash64(*content).alias("_h1"), F.hash(*content, *[F.isnull(c) for c in content]).alias("_h2"))
         .groupBy("source_file", "_h1", "_h2")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy("source_file")

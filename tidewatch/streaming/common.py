@@ -92,11 +92,18 @@ def run_available(stream: DataFrame, writer, checkpoint: str, output_mode: str =
 
 
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows written to a batch-folder sink (with their ``batch_id``)."""
-    reader = spark.read
+    """All rows of a batch-folder sink (with their ``batch_id``): those of one committed attempt per batch.
+
+    An attempt that failed half-way leaves files without ``_SUCCESS``; they do not count.
+    """
+    reader = spark.read.option("basePath", sink)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(sink).drop("attempt")
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/batch_id=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = sorted(f.getPath().getParent().toString() for f in found)
+    batches = {attempt.rsplit("/", 1)[0]: attempt for attempt in reversed(attempts)}
+    return reader.parquet(*(batches.values() or [sink])).drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
