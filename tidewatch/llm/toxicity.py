@@ -67,6 +67,14 @@ def windows(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(number < np.repeat(at[1:], each)[:, None], number, -1), before
 
 
+def own_words(features: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the words in some windows alone, and the windows' word numbers into them."""
+    there = numbers >= 0
+    within = np.full(numbers.shape, -1)
+    within[there] = np.arange(there.sum())
+    return features[numbers[there]], within
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -116,6 +124,10 @@ class ToxicityNetwork:
             keep.update(x=x, mask=mask, steps=steps, states=states, weight=weight, pooled=pooled)
         return pooled @ self.p["o"] + self.p["b"][0]
 
+    def logits(self, features: np.ndarray, numbers: np.ndarray, at_once: int = 4096) -> np.ndarray:
+        """Logits of any number of windows, some at a time."""
+        return np.concatenate([self.forward(*own_words(features, numbers[i : i + at_once])) for i in range(0, len(numbers), at_once)])
+
     def gradients(self, features: np.ndarray, numbers: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean logistic loss, by backpropagation through time."""
         k: dict = {}
@@ -154,7 +166,7 @@ class ToxicityNetwork:
     def score(self, features: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Probability for each text: that of its highest window."""
         numbers, before = windows(at)
-        highest = np.maximum.reduceat(self.forward(features, numbers), before[:-1])
+        highest = np.maximum.reduceat(self.logits(features, numbers), before[:-1])
         return sigmoid(self.slope * highest + self.level)
 
 
@@ -195,22 +207,19 @@ def fit_toxicity_network(features: np.ndarray, at: np.ndarray, labels: np.ndarra
     step = 0
     for turn in range(passes):
         if turn and turn % SEARCH_EVERY == 0:
-            value = net.forward(features, numbers)
+            value = net.logits(features, numbers)
         highest = np.lexsort((value, text))[before[1:] - 1][learned]  # the last of each text's windows
         chosen = rng.permutation(np.concatenate([highest, rng.choice(others, min(len(highest), len(others)))]))
         for batch in np.array_split(chosen, -(-len(chosen) // 128)):
             step += 1
-            there = numbers[batch] >= 0
-            within = np.full(there.shape, -1)
-            within[there] = np.arange(there.sum())
             wanted = labels[text[batch]].astype(np.float32)
-            for k, g in net.gradients(features[numbers[batch][there]], within, wanted).items():
+            for k, g in net.gradients(*own_words(features, numbers[batch]), wanted).items():
                 m, v = moments[k]
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 net.p[k] -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     unseen = ~learned if not learned.all() else learned
-    calibrate(net, np.maximum.reduceat(net.forward(features, numbers), before[:-1])[unseen], labels[unseen])
+    calibrate(net, np.maximum.reduceat(net.logits(features, numbers), before[:-1])[unseen], labels[unseen])
     return net
 
 
