@@ -92,6 +92,7 @@ class ToxicityNetwork:
             "a": draw(2 * HIDDEN), "o": draw(2 * HIDDEN), "b": np.zeros(1, np.float32),
         }
         self.slope, self.level = 1.0, 0.0
+        self.plain = 0.0  # highest window of an ordinary text, which stands for texts without words
 
     def read(self, x: np.ndarray, mask: np.ndarray, d: str, keep: list | None = None) -> np.ndarray:
         """States of one direction for inputs (time, window, width); ``keep`` gathers what training needs."""
@@ -167,7 +168,7 @@ class ToxicityNetwork:
         """Probability for each text: that of its highest window."""
         numbers, before = windows(at)
         highest = np.maximum.reduceat(self.logits(features, numbers), before[:-1])
-        return sigmoid(self.slope * highest + self.level)
+        return sigmoid(self.slope * np.where(np.diff(at) > 0, highest, self.plain) + self.level)
 
 
 def label_opinion(features: np.ndarray, at: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -219,7 +220,9 @@ def fit_toxicity_network(features: np.ndarray, at: np.ndarray, labels: np.ndarra
                 v += 0.01 * (g * g - v)
                 net.p[k] -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     unseen = ~learned if not learned.all() else learned
-    calibrate(net, np.maximum.reduceat(net.logits(features, numbers), before[:-1])[unseen], labels[unseen])
+    highest = np.maximum.reduceat(net.logits(features, numbers), before[:-1])
+    net.plain = float(np.median(highest[labels == 0]))
+    calibrate(net, highest[unseen], labels[unseen])
     return net
 
 
