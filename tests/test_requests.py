@@ -27,7 +27,7 @@ def test_spellings_tokens_and_unknown_keys(spark):
     ]
     got = _parse(spark, bodies)
     a = got[0]
-    assert a["status"] == "ok" and a["n_unknown"] == 1 and a["include_shap"] is False
+    assert a["status"] == "ok" and a["n_unknown"] == 1 and a["include_shap"] is True
     assert a["features"]["flow_bytes_per_s"] == 12.5 and a["features"]["fwd_header_length_1"] == 3.0
     assert a["features"]["init_win_bytes_forward"] == 8.0 and len(a["features"]) == 78
     b = got[1]
@@ -55,6 +55,35 @@ def test_invalid_bodies_are_quarantined(spark):
     assert got[2]["reason"] == "features_not_object" and got[0]["reason"] == "non_numeric_value"
 
 
+def test_only_strict_json_with_plain_numbers_is_valid(spark):
+    # made-up bodies: what looks like a number in quotes, features as text, junk behind the body, single quotes
+    bodies = [
+        '{"features": {"Flow Duration": "NaN"}}',
+        '{"features": "{\\"Flow Duration\\": 1}"}',
+        '{"features": {"Flow Duration": 1}} junk',
+        '{"features": {"Flow Duration": 1}}, {}',
+        '{"features": {"Flow Duration": 1}}] [',
+        "{'features': {'Flow Duration': 1}}",
+        '"{\\"features\\": {}}"',
+        '[{"features": {}}]',
+        "",
+        None,
+    ]
+    got = _parse(spark, bodies)
+    assert {i for i, r in got.items() if r["status"] == "ok"} == set()
+    assert all(r["include_shap"] is None and r["n_unknown"] is None for r in got.values())
+
+
+def test_colons_in_names_and_switches(spark):
+    # made-up bodies
+    got = _parse(spark, [
+        '{"features": {"Flow Duration": 3, "note:": 1, "x: NaN, y": 2}, "include_shap": false}',
+        ' {"include_shap": true, "features": {"flow_duration": -Infinity , "flow_bytes_per_s": 1e2}} ',
+    ])
+    assert got[0]["status"] == "ok" and got[0]["n_unknown"] == 2 and got[0]["include_shap"] is False
+    assert got[1]["features"]["flow_duration"] == 0.0 and got[1]["features"]["flow_bytes_per_s"] == 100.0
+
+
 def test_payload_round_trip(spark):
     values = {f: float(i) * 1.5 for i, f in enumerate(FEATURES)}
     got = _parse(spark, [json.dumps({"features": values, "include_shap": False})])[0]

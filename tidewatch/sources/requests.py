@@ -18,9 +18,9 @@ from tidewatch.schema import FEATURES
 
 REQUEST_COLUMNS = ["request_id", "received_at", "status", "include_shap", "n_unknown", "features"]
 
-# A quoted value in the re-serialised features object is a JSON string, except
-# the NaN/Infinity tokens, which the parser re-serialises in quotes.
-_STRING_VALUE = r':"(?!(NaN|Infinity|-Infinity|\+Infinity)"[,}])'
+# JSON has no such numbers, but clients send them; as feature values they count as 0.
+_NO_NUMBER = r"(:\s*)(?:NaN|-?Infinity)(?=\s*[,}])"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def normalise_name(name: Column) -> Column:
@@ -42,29 +42,30 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Validate and align request bodies.
 
     Output columns: request_id, received_at, status ('ok'/'invalid'), reason
-    (null when ok), include_shap, n_unknown, features (null when invalid).
+    (null when ok), include_shap (true unless the body says otherwise), n_unknown
+    and features (all three null when invalid).
     """
-    parsed = requests.withColumn(
-        "_p",
+    body = F.regexp_replace("body", _NO_NUMBER, "$1 0")
+    # A value after the body shows that the body is one complete JSON text, with nothing behind it.
+    end = F.md5("body")
+    framed = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT)
+    parsed = requests.select(
+        "request_id", "received_at",
+        ((F.size(framed) == 2) & (F.try_element_at(framed, F.lit(2)) == end)).alias("_complete"),
+        F.from_json(body, "features STRING, include_shap STRING", _STRICT).alias("_p"),
         F.from_json(
-            "body",
-            "features STRING, include_shap STRING, _corrupt STRING",
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-        ),
-    )
+            body, "features MAP<STRING, DOUBLE>, _corrupt STRING", _STRICT | {"columnNameOfCorruptRecord": "_corrupt"}
+        ).alias("_n"),
+    ).withColumn("_m", F.col("_n.features"))
     text = F.col("_p.features")
-    raw_map = F.from_json(text, "map<string,string>")
-    parsed = parsed.withColumn("_m", raw_map)
-    values = F.map_values("_m")
-    bad_value = F.exists(
-        values,
-        lambda v: v.isNull() | v.startswith("{") | v.startswith("[") | v.try_cast("double").isNull(),
-    )
     reason = (
-        F.when(F.col("_p").isNull() | F.col("_p._corrupt").isNotNull(), F.lit("bad_json"))
+        F.when(~F.coalesce("_complete", F.lit(False)), F.lit("bad_json"))
         .when(text.isNull(), F.lit("missing_features"))
-        .when(F.col("_m").isNull() | ~text.startswith("{"), F.lit("features_not_object"))
-        .when(bad_value | text.rlike(_STRING_VALUE), F.lit("non_numeric_value"))
+        .when(~text.startswith("{"), F.lit("features_not_object"))
+        .when(
+            F.col("_n._corrupt").isNotNull() | F.col("_m").isNull() | F.exists(F.map_values("_m"), lambda v: v.isNull()),
+            F.lit("non_numeric_value"),
+        )
     )
     parsed = parsed.withColumn("reason", reason)
     entries = F.transform(
@@ -79,7 +80,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("_u", F.map_from_entries(unique))
 
     def value_of(feature: Column) -> Column:
-        v = F.try_element_at(F.col("_u"), feature).try_cast("double")
+        v = F.try_element_at(F.col("_u"), feature)
         return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0)).otherwise(v)
 
     ok = F.col("reason").isNull()
@@ -89,7 +90,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "received_at",
         F.when(ok, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"),
         "reason",
-        F.coalesce(F.lower(F.col("_p.include_shap")) == F.lit("true"), F.lit(False)).alias("include_shap"),
+        F.when(ok, F.coalesce(F.lower(F.col("_p.include_shap")) == F.lit("true"), F.lit(True))).alias("include_shap"),
         F.when(ok, F.size(F.filter("_e", lambda e: ~F.array_contains(known, e["k"])))).cast("int").alias("n_unknown"),
         F.when(ok, features).alias("features"),
     )
