@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from tests.conftest import data_dir
@@ -78,8 +80,6 @@ def test_stream_counters_equal_batch(spark, staged, scratch_dir):
     assert abs(kpis["mean_latency_ms"] - want["mean_latency_ms"]) < 1e-9
     minutes = sd.stream_minute_counts(spark, dst, f"{scratch_dir}/minutes")
     graded = inputs.graded(spark, src)
-    from pyspark.sql import functions as F
-
     batch = graded.groupBy(F.window("logged_at", "1 minute").alias("w"), "alert_level").count().select(
         F.col("w.start"), F.col("w.end"), "alert_level", F.col("count")
     )
@@ -89,19 +89,38 @@ def test_stream_counters_equal_batch(spark, staged, scratch_dir):
 
 def test_stream_observe_equals_batch_windows(spark, staged, scratch_dir):
     src, dst = staged
-    paths = _split_table(src, f"{scratch_dir}/all", "detection_log", 1)
-    folder = f"{dst}/detection_log.parquet"
+    log = inputs.detections(spark, src).dropDuplicates(["detection_id"]).cache()
+    early, middle = log.select(F.percentile(F.unix_micros("logged_at"), F.array(F.lit(0.2), F.lit(0.5)))).first()[0]
+    micros = F.unix_micros("logged_at")
+    day = 24 * 3600 * 10**6
+    # made up for the test: all hosts pause for three days, but for one detection in between; one comes too late
+    first = log.orderBy("logged_at", "detection_id").limit(1)
+    parts = [
+        log.where(micros <= early),
+        log.where((micros > early) & (micros <= middle)),
+        first.withColumns({"detection_id": F.lit(-1).cast("long"), "logged_at": F.timestamp_micros(F.lit(int(middle) + day))}),
+        log.where(micros > middle).withColumn("logged_at", F.timestamp_micros(micros + 3 * day)),
+        first.withColumn("detection_id", F.lit(-2).cast("long")),
+    ]
+    folder, out = f"{dst}/detection_log.parquet", f"{scratch_dir}/observe"
     os.makedirs(folder)
-    shutil.copy(paths[0], folder)
-    streamed = sd.stream_observe(spark, dst, f"{scratch_dir}/observe")
-    graded = inputs.graded(spark, src)
-    batch = windows.observe_windowed(graded, windows.class_names(graded), ["host_id"])
-    got = {r["detection_id"]: r for r in streamed.collect()}
-    want = {r["detection_id"]: r for r in batch.collect()}
-    assert len(got) > 0.9 * len(want)
-    for k, r in got.items():
-        assert abs(r["rate"] - want[k]["rate"]) < 1e-12
-        assert all(abs(a - b) < 1e-12 for a, b in zip(r["observation"], want[k]["observation"]))
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch_dir}/part-{i}")
+        (name,) = [f for f in os.listdir(f"{scratch_dir}/part-{i}") if f.endswith(".parquet")]
+        shutil.copy(f"{scratch_dir}/part-{i}/{name}", f"{folder}/part-{i}.parquet")
+        if i != 1:  # two files arrive together once; every run continues from the checkpoint
+            streamed = sd.stream_observe(spark, dst, out)
+    graded = inputs.graded(spark, dst).where(F.col("detection_id") != -2)
+    want = {r["detection_id"]: r for r in windows.observe_windowed(graded, windows.class_names(graded), ["host_id"]).collect()}
+    newest = max(r["logged_at"] for r in want.values())
+    got = streamed.collect()
+    assert sorted(r["detection_id"] for r in got) == sorted(
+        k for k, r in want.items() if r["logged_at"] <= newest - dt.timedelta(minutes=10)
+    )
+    for r in got:
+        assert abs(r["rate"] - want[r["detection_id"]]["rate"]) < 1e-12
+        assert all(abs(a - b) < 1e-12 for a, b in zip(r["observation"], want[r["detection_id"]]["observation"], strict=True))
+    assert [r["detection_id"] for r in read_batches(spark, f"{out}/late").collect()] == [-2]
 
 
 def test_stream_requests_equal_batch(spark, scratch_dir):
@@ -119,8 +138,6 @@ def test_stream_requests_equal_batch(spark, scratch_dir):
 
 
 def test_late_detections_found_by_arrival_order(spark):
-    import datetime as dt
-
     t0 = dt.datetime(2026, 3, 2, 12, 0)
     rows = [(1, t0), (2, t0 + dt.timedelta(minutes=30)), (3, t0 + dt.timedelta(minutes=5)), (4, t0 + dt.timedelta(minutes=29))]
     log = spark.createDataFrame(rows, "detection_id long, logged_at timestamp")

@@ -69,11 +69,15 @@ def batch_folder_writer(sink: str, prepare: Callable[[DataFrame, int], DataFrame
         spark = batch.sparkSession
         attempt = uuid.uuid4().hex
         rows = prepare(batch, batch_id) if prepare else batch
+        if extra_sinks:
+            rows = rows.persist()
         targets = [(sink, lambda r: r), *(extra_sinks or {}).items()]
         for path, select in targets:
             folder = f"{path}/batch_id={batch_id}"
             if not _committed(spark, folder):
                 select(rows).write.parquet(f"{folder}/attempt=a{attempt}")
+        if extra_sinks:
+            rows.unpersist()
 
     return write
 
@@ -91,15 +95,18 @@ def run_available(stream: DataFrame, writer, checkpoint: str, output_mode: str =
     return query
 
 
-def read_batches(spark: SparkSession, sink: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of a batch-folder sink (with their ``batch_id``): those of one committed attempt per batch.
+def read_batches(spark: SparkSession, sink: str, schema: T.StructType | None = None,
+                 batch_id: int | str = "*") -> DataFrame:
+    """All rows of a batch-folder sink (with their ``batch_id``), or those of one batch.
+
+    Only one committed attempt counts per batch.
 
     An attempt that failed half-way leaves files without ``_SUCCESS``; they do not count.
     """
     reader = spark.read.option("basePath", sink)
     if schema is not None:
         reader = reader.schema(schema)
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/batch_id=*/attempt=*/_SUCCESS")
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/batch_id={batch_id}/attempt=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
     attempts = sorted(f.getPath().getParent().toString() for f in found)
     batches = {attempt.rsplit("/", 1)[0]: attempt for attempt in reversed(attempts)}
