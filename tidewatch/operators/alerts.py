@@ -51,6 +51,37 @@ def alert_records(graded: DataFrame) -> DataFrame:
     )
 
 
+def alert_incidents(graded: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """The alerts of each host as incidents: an alert at most ``gap_seconds`` after the one before it joins its incident.
+
+    Two alerts within one span of that length always belong together, so alerts are first
+    counted per host and span; only these counts are put in order, however busy a host is.
+    Alerts without a time form one incident of their own per host.
+    """
+    gap, micros = gap_seconds * 10**6, F.unix_micros("logged_at")
+    spans = (
+        graded.filter(F.col("alert_level").isin("ORANGE", "RED"))
+        .groupBy("host_id", F.floor(micros / gap).alias("span"))
+        .agg(
+            F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"),
+            F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("alert_level") == "RED").alias("red"),
+            F.count_if(F.col("action") == "ALLOW").alias("let_through"), F.collect_set("predicted_class").alias("classes"),
+        )
+    )
+    in_order = Window.partitionBy("host_id").orderBy("span")
+    pause = F.unix_micros("started_at") - F.lag(F.unix_micros("ended_at")).over(in_order)
+    opened = spans.withColumn("opens", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+    return (
+        opened.withColumn("incident", F.sum("opens").over(in_order)).groupBy("host_id", "incident")
+        .agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+            *[F.sum(c).alias(c) for c in ("alerts", "red", "let_through")],
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("classes")))).alias("classes"),
+        )
+        .drop("incident")
+    )
+
+
 def newest(df: DataFrame, n: int, position_col: str = "position") -> DataFrame:
     """The ``n`` newest rows by (logged_at desc, detection_id desc), numbered 1..n."""
     top = df.orderBy(*_newest_first()).limit(n)

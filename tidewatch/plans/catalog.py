@@ -28,7 +28,7 @@ JOB_NAMES: list[str] = [
     "load_detector_config", "dedupe_detections", "grade_detections", "detection_outcomes", "predicted_class",
     "top_classes", "class_prob_vector", "observe_stateless", "rolling_threat_rate", "rolling_threat_rate_global",
     "observe_windowed", "host_threat_summary", "stale_config_detections", "choose_action", "action_reward",
-    "alert_log", "recent_alerts", "alert_counts", "live_feed", "alert_timeline", "threat_class_counts",
+    "alert_log", "alert_incidents", "recent_alerts", "alert_counts", "live_feed", "alert_timeline", "threat_class_counts",
     "level_counts", "action_counts", "last_threat",
     # evaluation reports
     "classification_report", "confusion_matrix", "tier1_sanity", "tier2_catch_rate", "tier2_catch_by_type",
@@ -40,7 +40,8 @@ JOB_NAMES: list[str] = [
     "fit_isolation_forest", "score_isolation_forest", "save_load_detector", "check_detector", "score_flows",
     "train_detector", "score_requests",
     # tuning and explanations
-    "candidate_thresholds", "approx_candidate_thresholds", "sweep_threshold", "fit_policy_table", "compare_policies",
+    "candidate_thresholds", "approx_candidate_thresholds", "sweep_threshold", "fit_policy_table",
+    "fit_policy_table_apply", "compare_policies",
     "top_contributions", "build_verdict", "explain_rows",
 ]
 

@@ -13,6 +13,7 @@ from tidewatch.operators import grading, windows
 from tidewatch.plans import inputs
 from tidewatch.schema import BENIGN
 from tidewatch.session import new_run_dir
+from tidewatch.sources.tables import is_folder
 
 
 def load_detector_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,16 +167,21 @@ def alert_log(spark: SparkSession, data_dir: str, alerts_table: str | None = Non
     """
     table = alerts_table or f"{new_run_dir(spark, 'alerts')}/alerts"
     records = inputs.alerts(spark, data_dir)
-    try:
-        existing = spark.read.parquet(table).select("detection_id")
-        fresh = records.join(existing, "detection_id", "left_anti")
-    except Exception:
-        fresh = records
+    fresh = records
+    if is_folder(spark, table):
+        fresh = records.join(spark.read.parquet(table).select("detection_id"), "detection_id", "left_anti")
     fresh.write.mode("append").parquet(table)
     written = spark.read.parquet(table)
     return written.join(records.select("detection_id"), "detection_id", "left_semi").select(*alert_ops.ALERT_COLUMNS)
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
+    """Each host's alerts grouped into incidents, so that an analyst gets one case per attack wave."""
+    table = f"{new_run_dir(spark, 'incidents')}/incidents"
+    alert_ops.alert_incidents(inputs.graded(spark, data_dir), gap_seconds).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def recent_alerts(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The newest alerts, at most ``limit`` and never more than 200."""
     return alert_ops.recent_alerts(inputs.alerts(spark, data_dir), limit)

@@ -779,6 +779,42 @@ tested AS (
 )
 
 
+FIT_POLICY_TABLE_APPLY_SQL = _with(
+    GRADED_CTE + f""",
+learned AS ({FIT_POLICY_TABLE_SQL}),
+ruled AS ({CHOOSE_ACTION_SQL}),
+placed AS (
+  SELECT detection_id, predicted_class, anomalous, CAST(least(9, floor(confidence * 10)) AS INTEGER) AS conf_decile,
+         CAST(least(3, floor(4 * avg(CASE WHEN predicted_class = 'BENIGN' THEN 0.0 ELSE 1.0 END) OVER (
+           PARTITION BY host_id ORDER BY logged_at, detection_id ROWS BETWEEN 100 PRECEDING AND CURRENT ROW))) AS INTEGER) AS rate_bucket
+  FROM graded
+)""",
+    """SELECT detection_id, predicted_class, conf_decile, anomalous, rate_bucket, l.best_action IS NOT NULL AS from_table,
+              coalesce(l.best_action, r.best_action) AS action
+       FROM placed JOIN ruled r USING (detection_id)
+       LEFT JOIN learned l USING (predicted_class, conf_decile, anomalous, rate_bucket)""",
+)
+
+ALERT_INCIDENTS_SQL = _with(
+    GRADED_CTE + """,
+steps AS (
+  SELECT *, coalesce(logged_at - lag(logged_at) OVER (PARTITION BY host_id ORDER BY logged_at, detection_id)
+                     > INTERVAL 10 MINUTE, true) AS opens
+  FROM graded WHERE alert_level IN ('ORANGE', 'RED')
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (
+           PARTITION BY host_id ORDER BY logged_at, detection_id ROWS UNBOUNDED PRECEDING) AS incident
+  FROM steps
+)""",
+    """SELECT host_id, timezone('UTC', min(logged_at)) AS started_at, timezone('UTC', max(logged_at)) AS ended_at,
+              count(*) AS alerts, count(*) FILTER (WHERE alert_level = 'RED') AS red,
+              count(*) FILTER (WHERE action = 'ALLOW') AS let_through,
+              list_sort(list(DISTINCT predicted_class)) AS classes
+       FROM numbered GROUP BY host_id, incident""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name → reference SQL for every job whose result plain SQL can state."""
     found = {}

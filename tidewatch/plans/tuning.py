@@ -4,7 +4,7 @@ candidates and sweep, and the learned response table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.expressions import best_action, reward
@@ -90,9 +90,28 @@ def fit_policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("best_action", action)
 
 
+def fit_policy_table_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detection's response by the learned table, or by the expected-reward rule where the table has no row."""
+    rated = windows.rolling_threat_rate(
+        inputs.graded(spark, data_dir), ["host_id"], carry=["class_probs", "confidence", "anomalous"]
+    )
+    scored = rated.withColumn("q", attack_probability())
+    return apply_policy_table(scored, fit_policy_table(spark, data_dir)).select(
+        "detection_id", "predicted_class", "conf_decile", "anomalous", "rate_bucket", "from_table", "action"
+    )
+
+
+def attack_probability() -> Column:
+    """1 − P(BENIGN) of a detection, between 0 and 1; 1 when the class is missing."""
+    p_benign = F.try_element_at(F.col("class_probs"), F.lit(BENIGN))
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(F.lit(1.0) - p_benign, F.lit(1.0))))
+
+
 def apply_policy_table(scored: DataFrame, table: DataFrame) -> DataFrame:
     """Action per scored row from a learned table; rows in unseen buckets fall back to the expected-reward rule.
 
+    Adds conf_decile, rate_bucket, from_table and action.
+
     ``scored`` needs predicted_class, confidence, anomalous, rate and q (attack
     probability).  The table has at most classes × 10 × 2 × 4 rows and is broadcast.
     """
@@ -105,7 +124,9 @@ def apply_policy_table(scored: DataFrame, table: DataFrame) -> DataFrame:
         "left",
     )
     fallback, _v = best_action(F.col("q"))
-    return joined.withColumn("action", F.coalesce(F.col("_table_action"), fallback)).drop("_table_action")
+    return joined.withColumns({
+        "from_table": F.col("_table_action").isNotNull(), "action": F.coalesce(F.col("_table_action"), fallback),
+    }).drop("_table_action")
 
 
 def compare_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +141,7 @@ def compare_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     graded = inputs.graded(spark, data_dir)
     rates = windows.rolling_threat_rate(graded, ["host_id"], carry=[]).select("detection_id", "rate")
     outcomes = _outcomes_with_split(spark, data_dir).join(rates, "detection_id")
-    p_benign = F.try_element_at(F.col("class_probs"), F.lit(BENIGN))
-    q = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(F.lit(1.0) - p_benign, F.lit(1.0))))
-    test = outcomes.filter(F.col("split") == "test").withColumn("q", q)
+    test = outcomes.filter(F.col("split") == "test").withColumn("q", attack_probability())
     table = fit_policy_table(spark, data_dir)
     rule_action, _v = best_action(F.col("q"))
     learned = apply_policy_table(test.withColumnRenamed("action", "logged_action"), table)

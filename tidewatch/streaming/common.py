@@ -23,14 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.schema import TABLE_SCHEMAS
-from tidewatch.sources.tables import table_path
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+from tidewatch.sources.tables import is_folder, table_path
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1,
@@ -43,7 +36,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     schema = schema or TABLE_SCHEMAS[name]
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     path = table_path(data_dir, name)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
