@@ -24,6 +24,9 @@ def test_forest_flags_planted_outliers_and_offsets_five_percent(spark, blobs):
     train = blobs.filter(F.col("record_id") < 3000)
     model = iforest.fit_isolation_forest(train, "x", "record_id", n_trees=60, max_samples=256, seed=3)
     scores = iforest.score_isolation_forest(spark, model, blobs, "record_id", "x").toPandas()
+    added = iforest.with_anomaly_score(spark, model, blobs, "x").toPandas()
+    both = scores.merge(added, on="record_id")
+    assert len(both) == len(scores) and (both["anomaly_score_x"] == both["anomaly_score_y"]).all()
     raw = scores["anomaly_score"] + model.offset
     assert ((raw > -1) & (raw < 0)).all()
     worst = set(scores.nsmallest(10, "anomaly_score")["record_id"])
