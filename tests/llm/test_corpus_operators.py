@@ -11,9 +11,10 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tidewatch.llm import fingerprints, packing, toxicity
+from tidewatch.llm import fingerprints, packing, similarity_join, toxicity
 from tidewatch.llm.components import connect
 from tidewatch.llm.decontamination import find_items
 from tidewatch.llm.language import identify_language
@@ -89,6 +90,23 @@ def test_similar_documents_equal_brute_force(documents, nothing):
     assert similar_documents(nothing, 4, 85).count() == 0
 
 
+def test_large_groups_keep_every_link(spark, monkeypatch):
+    """Chains of slowly changing sets in one group of many blocks, in which only neighbours are similar."""
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 4)
+    rng, rows, wanted = random.Random(5), [], {}
+    for chain, length in enumerate((40, 9, 1, 3)):
+        tokens = [chain * 10_000 + i for i in range(60)]
+        keys = [rng.randrange(-(1 << 60), 1 << 60) for _ in range(length)]
+        for turn, key in enumerate(keys):
+            tokens = [*tokens[4:], *(chain * 10_000 + 100 + turn * 4 + i for i in range(4))]
+            rows.append((key, len(tokens), np.sort(np.array(tokens, np.uint64)).tobytes()))
+            wanted[key] = min(keys)
+    sets = spark.createDataFrame(rows, "key bigint, n bigint, tokens binary").repartition(3)
+    groups = spark.createDataFrame([(r[0], 1) for r in rows], "node bigint, component bigint")
+    found = dict(map(tuple, similarity_join.similar_sets(sets, groups, 85).collect()))
+    assert {k: found.get(k, k) for k in wanted} == wanted
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 50), (7, 7)], "a long, b long")
     found = dict(map(tuple, connect(edges).collect()))

@@ -34,8 +34,8 @@ SKETCH, FINE, LONG = 64, 1024, 1000
 COUNTED_TOGETHER = 2_000_000
 # A token in so many documents is popular; only so many of the most popular are told apart from the rest.
 POPULAR, MOST_POPULAR = 32, 1 << 18
-# Sets verified in one task; larger groups are verified block against block.
-BLOCK = 1000
+# Sets, and tokens of sets, that fill a block; the sets of a block are verified together.
+BLOCK_SETS, BLOCK_TOKENS = 1000, 4_000_000
 
 
 def sketches(sets: list[np.ndarray]) -> list[bytes]:
@@ -184,6 +184,57 @@ def in_buckets(rows: DataFrame, step: Callable, schema: str = "a bigint, b bigin
     return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(step, schema)
 
 
+def similar_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the ``sets`` (key, n, tokens) that links lead from one to another within ``groups`` (node, component).
+
+    A group of more than one block is first dealt to blocks at random, twice, which joins
+    most of what belongs together at a cost that grows with the group and not with its
+    square.  After that only blocks that hold sets of different components meet.
+    """
+    volume = F.lit(1 / BLOCK_SETS) + F.col("n") / BLOCK_TOKENS
+    sized = saved(
+        groups.select(F.col("node").alias("key"), F.col("component").alias("group")).join(sets.select("key", volume.alias("volume")), "key"),
+        "similar-sizes",
+    )
+    blocks = sized.groupBy("group").agg(F.ceil(F.sum("volume")).alias("blocks"))
+    placed = saved(sized.join(blocks, "group"), "similar-blocks")
+    deals = F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    dealt = placed.withColumn("deal", deals).select(
+        "key", F.xxhash64("group", "deal", F.pmod(F.xxhash64("deal", "key"), F.col("blocks"))).alias("bucket")
+    )
+    links = saved(in_buckets(sets.join(if_small(dealt), "key"), verified_links(percent)), "similar-links")
+    linked = saved(connect(links), "similar-components")
+
+    parts = placed.where("blocks > 1").join(linked, F.col("key") == F.col("node"), "left").select(
+        "key", "group", "volume", F.coalesce("component", "key").alias("part")
+    )
+    several = parts.groupBy("group").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    parts = saved(parts.join(several.select("group"), "group"), "similar-parts")
+    if parts.isEmpty():
+        return linked
+    # A part that fills a block has blocks of its own, which need not meet each other; smaller parts share blocks.
+    sizes = parts.groupBy("group", "part").agg(F.sum("volume").alias("filled"))
+    sizes = sizes.withColumn("alone", F.col("filled") >= 1).withColumn("home", F.when(F.col("alone"), F.col("part")).otherwise(0))
+    homes = sizes.groupBy("group", "alone", "home").agg(F.ceil(F.sum("filled")).alias("blocks"))
+    block = F.xxhash64("group", "alone", "home", "number").alias("block")
+    own = saved(
+        parts.join(sizes, ["group", "part"]).join(homes, ["group", "alone", "home"])
+        .withColumn("number", F.pmod(F.xxhash64("key"), F.col("blocks"))).select("key", "group", "alone", "home", block),
+        "similar-blocks",
+    )
+    known = own.select("group", "alone", "home", "block").distinct()
+    one, other = known.alias("one"), known.alias("other")
+    meetings = one.join(other, F.expr(
+        "one.group = other.group AND one.block <= other.block AND NOT (one.alone AND other.alone AND one.home = other.home)"
+    )).select(
+        F.xxhash64("one.block", "other.block").alias("bucket"),
+        F.explode(F.array_distinct(F.array("one.block", "other.block"))).alias("block"),
+    )
+    met = saved(own.select("key", "block").join(meetings, "block").select("bucket", "key"), "similar-meetings")
+    more = in_buckets(sets.join(if_small(met), "key"), verified_links(percent))
+    return saved(connect(links.union(more)), "similar-components")
+
+
 def similar_documents(documents: DataFrame, width: int, percent: int, orders: int = ORDERS) -> DataFrame:
     """Which rows of ``documents`` (doc_id, text) belong together.
 
@@ -302,14 +353,7 @@ def similar_documents(documents: DataFrame, width: int, percent: int, orders: in
         if order + 1 < orders:
             sets = sets.drop("component").join(groups.withColumnRenamed("node", "key"), "key")
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocks = saved(groups.join(blocks, "component").select(F.col("node").alias("key"), "component", "blocks"), "similar-blocks")
-    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = sets.select("key", "n", "tokens").join(if_small(blocks), "key").withColumn("own", own).withColumn("other", other).select(
-        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "key", "n", "tokens"
-    )
-    linked = saved(connect(in_buckets(dealt, verified_links(percent))), "similar-components")
+    linked = similar_sets(sets.select("key", "n", "tokens"), groups, percent)
     named = members.join(linked, F.col("key") == F.col("node"), "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "key"))
     )
