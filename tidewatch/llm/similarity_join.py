@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 
 ORDERS = 2
 # Token classes of a sketch, and those added for sets of more than LONG tokens.
-SKETCH, FINE, LONG = 64, 1024, 1000
+SKETCH, FINE, LONG = 64, 256, 1000
 # Tokens counted together before those seen once are set aside.
 COUNTED_TOGETHER = 2_000_000
 # A token in so many documents is popular; only so many of the most popular are told apart from the rest.
