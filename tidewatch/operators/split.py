@@ -126,6 +126,29 @@ def boost_rare_classes(
     return out.withColumn("split", F.when(F.col("moved"), F.lit("train")).otherwise(F.col("split")))
 
 
+def carry_split(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    """``rows`` with the ``split`` and ``moved`` that :func:`boost_rare_classes` gave the same rows in ``decided``.
+
+    The last train line of each capture file and the moved rows (at most min_train per
+    class) say it all, so wide rows stay where they were read.  Rows that repeat both
+    line and id at the cut all go to train.
+    """
+    place = F.struct("line_no", "record_id")
+    cuts = (
+        decided.filter((F.col("split") == "train") & ~F.col("moved"))
+        .groupBy(F.col("source_file").alias("_file")).agg(F.max(place).alias("_cut"))
+    )
+    moved = decided.filter("moved").select(F.col("record_id").alias("_id")).distinct()
+    out = rows.join(F.broadcast(cuts), F.col("source_file").eqNullSafe(F.col("_file")), "left")
+    out = out.join(F.broadcast(moved), F.col("record_id") == F.col("_id"), "left")
+    early = F.coalesce(place <= F.col("_cut"), F.lit(False))
+    return (
+        out.withColumn("moved", F.col("_id").isNotNull())
+        .withColumn("split", F.when(early | F.col("moved"), F.lit("train")).otherwise(F.lit("test")))
+        .drop("_file", "_cut", "_id")
+    )
+
+
 def protected_sample(
     train: DataFrame, rare: DataFrame, n: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:

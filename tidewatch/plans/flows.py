@@ -200,14 +200,16 @@ def class_weights(spark: SparkSession, data_dir: str, cap: float = 20.0) -> Data
     return split.class_weights(train, cap)
 
 
-def _file_positions(spark: SparkSession, data_dir: str, start: int, rows: int) -> DataFrame:
-    raw = inputs.flow_records(spark, data_dir)
-    ranked = ranking.rank_within(raw, ["source_file"], ["line_no", "record_id"], "r")
-    return ranked.filter((F.col("r") >= F.lit(start)) & (F.col("r") < F.lit(start + rows)))
+def _file_positions(spark: SparkSession, data_dir: str, start: int, n: int) -> DataFrame:
+    """record_id, source_file, line_no and position ``r`` of the rows at [start, start + n) of every capture file."""
+    places = inputs.flow_records(spark, data_dir).select("record_id", "source_file", "line_no")
+    ranked = ranking.rank_within(places, ["source_file"], ["line_no", "record_id"], "r")
+    inside = (F.col("r") >= F.lit(start)) & (F.col("r") < F.lit(start + n))
+    return ranked.filter(inside)
 
 
 def replay_slice(spark: SparkSession, data_dir: str, start: int = SLICE_START, n: int = SLICE_ROWS) -> DataFrame:
-    """Rows at data-row positions [start, start + n) of every capture file, values as read."""
+    """Rows at data-row positions [start, start + n) of every capture file."""
     return _file_positions(spark, data_dir, start, n).select("record_id", "source_file", "r")
 
 
@@ -221,7 +223,15 @@ def replay_feed(
 ) -> DataFrame:
     """The console's replay sample: per file, the first attack and BENIGN rows of the slice in
     fixed quotas (labels compared untrimmed), bad values set to 0.0."""
-    sliced = _file_positions(spark, data_dir, start, n)
+    place = F.struct("line_no", "record_id")
+    ends = (
+        _file_positions(spark, data_dir, start, n).groupBy(F.col("source_file").alias("_file"))
+        .agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    )
+    # One row per capture file, so that the features of all other rows are never moved.
+    sliced = inputs.flow_records(spark, data_dir).join(
+        F.broadcast(ends), F.col("source_file").eqNullSafe(F.col("_file")) & place.between(F.col("_first"), F.col("_last"))
+    )
     is_attack = ~F.coalesce(F.col("label") == F.lit(BENIGN), F.lit(False))
     tagged = sliced.withColumn("is_attack", is_attack)
     pos = F.row_number().over(Window.partitionBy("source_file", "is_attack").orderBy("line_no", "record_id"))

@@ -65,11 +65,9 @@ def _input_key(spark: SparkSession, data_dir: str, params: tuple) -> str:
 
 
 def _boosted_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows with all features, the boosted split and the moved flag."""
-    clean = inputs.clean_flows(spark, data_dir)
-    rows = split.chronological_split(clean.select("record_id", "source_file", "line_no", "label", *FEATURES))
-    rare = split.rare_classes(rows)
-    return split.boost_rare_classes(rows, rare)
+    """Clean rows with all features, the boosted split and the moved flag; only their places are ever shuffled."""
+    clean = inputs.clean_flows(spark, data_dir).select("record_id", "source_file", "line_no", "label", *FEATURES)
+    return split.carry_split(clean, inputs.boosted_split(spark, data_dir))
 
 
 def train_detector_artifacts(
