@@ -126,6 +126,21 @@ def test_repeated_lines_keep_the_first(documents, nothing):
     assert drop_repeated_lines(nothing).columns == [*nothing.columns, "removed_spans"]
 
 
+def test_repeated_passages_of_short_lines(spark):
+    """A passage wrapped into short lines, one in a script without spaces, a short line alone and a list of equal lines."""
+    wrapped = "\n".join(" ".join(words(60, 3)[i : i + 6]) for i in range(0, 60, 6))
+    unspaced = "".join(chr(0x4E00 + 7 * i) for i in range(90))
+    own = ["\n".join(words(4, 20 + i)) for i in range(6)]
+    texts = [
+        f"{own[0]}\n{wrapped}\n{own[1]}", f"{own[2]}\n{wrapped}\n{own[3]}", f"{own[4]}\n{unspaced}", f"{own[5]}\n{unspaced}",
+        "see below\n" + " ".join(words(30, 31)), "see below\n" + " ".join(words(30, 32)), "\n".join(["again"] * 50),
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents).collect()}
+    wanted = [texts[0], f"{own[2]}\n{own[3]}", texts[2], own[5], texts[4], texts[5], "\n".join(["again"] * 20)]
+    assert [found[i] for i in range(len(texts))] == wanted
+
+
 def test_items_inside_documents(spark, documents, nothing):
     items = [(1, " ".join(words(6000, 99)[3000:3030])), (2, " ".join(words(90, 2)[10:40])), (3, " ".join(words(30, 777))), (4, None), (5, "one two")]
     most = words(90, 2)[40:70]

@@ -1,14 +1,24 @@
 """Removal of lines that repeat across a corpus.
 
 Lines are compared by a digest of their words, in lower case and without
-punctuation.  The first occurrence, by document id and line number, stays;
-all later ones are cut out, and the places they had in the original text are kept.
+punctuation.  A line that is long enough is compared on its own, shorter ones in
+runs: from each line on, and up to each line, as many as make the length.  These runs
+cover every longer one, so a passage is found however short its lines are.
+
+The first occurrence, by document id and line number, stays; all later ones are
+cut out, and the places they had in the original text are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,16 +27,74 @@ from tidewatch.llm.tables import corpus_table, saved
 
 ship_with_tasks(__name__)
 
-# Shorter lines (headings, greetings, licence lines) may repeat.
+# Less than that in a row (headings, greetings, licence lines) may repeat.
 MIN_WORDS = 20
+# So many characters count as a word at least; in scripts without spaces, so many letters.
+WORD_CHARS, WORD_LETTERS = 10, 2
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+# Texts whose lines are taken together.
+TEXTS_AT_ONCE = 64
 
 _SPAN = T.StructType().add("start", "long").add("end", "long")
 _CUT = T.StructType().add("text", "string").add("spans", T.ArrayType(_SPAN))
 
 
-def normalised(text: Column) -> Column:
+def normalised(lines: pa.Array) -> pa.Array:
     """Words in lower case, joined by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(lines), r"[^\p{L}\p{N}]+", " "), " ")
+
+
+def lengths_in_words(lines: pa.Array) -> np.ndarray:
+    """How many words each of the normalised ``lines`` counts for; 0 only without any."""
+    chars = pc.utf8_length(lines).to_numpy(zero_copy_only=False)
+    spaces = pc.count_substring(lines, " ").to_numpy(zero_copy_only=False)
+    letters = pc.count_substring_regex(lines, UNSPACED).to_numpy(zero_copy_only=False)
+    return np.maximum.reduce([spaces + (chars > 0), chars // WORD_CHARS, letters // WORD_LETTERS]).astype(np.int64)
+
+
+def shortest_runs(sizes: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
+    """First and last line of the shortest runs of ``least`` words from each line on and up to each line, within its text."""
+    upto, each = np.cumsum(sizes), np.arange(len(sizes))
+    last = np.searchsorted(upto, upto - sizes + least)
+    first = np.searchsorted(upto - sizes, upto - least, "right") - 1
+    runs = np.concatenate([np.stack([each, last], 1), np.stack([first, each], 1)])
+    runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] < len(sizes))]
+    return np.unique(runs[text[runs[:, 0]] == text[runs[:, 1]]], axis=0)
+
+
+def line_runs(documents: DataFrame, min_words: int) -> DataFrame:
+    """Runs of lines of ``documents`` (doc_id, version, text) that are compared: first and last number, and a digest (a, b)."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                split = pc.split_pattern(part.column("text").cast(pa.large_string()).fill_null(""), "\n")
+                counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+                text = np.repeat(np.arange(len(counts)), counts)
+                number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+                lines = normalised(pc.list_flatten(split))
+                sizes = lengths_in_words(lines)
+                there = np.flatnonzero(sizes)
+                found = shortest_runs(sizes[there], text[there], min_words)
+                words = [w.encode() for w in lines.take(pa.array(there)).to_pylist()]
+                ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64)
+                starts, joined = ends - [len(w) + 1 for w in words], b" ".join(words)
+                digests = b"".join(
+                    blake2b(joined[a:b], digest_size=16).digest()
+                    for a, b in zip(starts[found[:, 0]].tolist(), (ends[found[:, 1]] - 1).tolist())
+                )
+                digests = np.frombuffer(digests, np.int64).reshape(-1, 2)
+                rows, (first, last) = pa.array(text[there][found[:, 0]]), number[there][found].T
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id").take(rows), part.column("version").take(rows),
+                    pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
+                ], ["doc_id", "version", "number", "last", "a", "b"])
+
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "version", "text").mapInArrow(
+        runs, f"doc_id {doc_id}, version bigint, number int, last int, a bigint, b bigint"
+    )
 
 
 @F.pandas_udf(_CUT)
@@ -54,27 +122,25 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """``documents`` (doc_id, text and any other columns) without repeated lines.
 
     Adds ``removed_spans``, the (start, end) characters of the cut lines in the original
-    text.  Null and empty texts stay as they are.  A line repeated inside one document
-    is cut there too.  Rows that repeat both doc_id and text count as one document and
+    text.  Lines count as repeated when they, or a run of lines around them, have at least
+    ``min_words`` words.  Null and empty texts stay as they are.  A line repeated inside one
+    document is cut there too.  Rows that repeat both doc_id and text count as one document and
     are all treated alike.
     """
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("version"))
-    words = normalised(F.col("line"))
-    units = saved(
-        rows.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("doc_id", "version", "number", words.alias("words"))
-        .where(F.size(F.split("words", " ")) >= min_words)
-        .select("doc_id", "version", "number", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")),
-        "line-digests",
-    )
-    place = F.struct("doc_id", "version", "number")
+    units = saved(line_runs(rows, min_words), "line-digests")
+    place = F.struct("doc_id", "version", "number", "last")
     first = (
         units.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").drop("n")
     )
+    # A run that begins inside its first occurrence, as in a list of equal lines, leaves that one whole.
+    inside = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    start = F.when(inside, F.greatest("number", F.col("first.last") + 1)).otherwise(F.col("number"))
     cut = (
         units.join(first, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
-        .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(F.collect_set("number").alias("numbers"))
+        .select(F.col("doc_id").alias("id"), F.col("version").alias("of"), F.explode(F.sequence(start, "last")).alias("number"))
+        .groupBy("id", "of").agg(F.collect_set("number").alias("numbers"))
     )
     joined = rows.join(cut, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
     done = joined.withColumn("cut", cut_lines(F.when(F.col("numbers").isNotNull(), F.col("text")), "numbers"))
