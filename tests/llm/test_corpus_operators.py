@@ -107,6 +107,31 @@ def test_large_groups_keep_every_link(spark, monkeypatch):
     assert {k: found.get(k, k) for k in wanted} == wanted
 
 
+def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
+    """Near copies that share their first tokens never come together in a block larger than allowed, and all links are found."""
+    monkeypatch.setattr(similarity_join, "BUCKET_SETS", 8)
+    rng, rows, wanted = random.Random(6), [], {}
+    for family in range(2):
+        keys = [rng.randrange(-(1 << 60), 1 << 60) for _ in range(60)]
+        for key in keys:
+            tokens = np.array([family * 1000 + i * 7 for i in range(90)] + [rng.randrange(1 << 60) for _ in range(5)], np.uint64)
+            rows.append((key, len(tokens), similarity_join.sketches([tokens])[0]))
+            wanted[key] = min(keys)
+    classes = spark.createDataFrame(rows, "key bigint, n bigint, sketch binary").repartition(3)
+    buckets = spark.createDataFrame([(b, r[0]) for r in rows for b in (1, 1, 2)] + [(3, rows[0][0])], "bucket bigint, key bigint")
+    compared, dealt = [], similarity_join.in_buckets
+
+    def counted(sets, *args):
+        if "sketch" in sets.columns:
+            compared.append(sets.groupBy("bucket").count().agg({"count": "max"}).first()[0] or 0)
+        return dealt(sets, *args)
+
+    monkeypatch.setattr(similarity_join, "in_buckets", counted)
+    found = dict(map(tuple, similarity_join.plausible_groups(buckets, classes, 85).collect()))
+    assert len({found[k] for k in wanted}) <= 2 and all(found[k] == found[wanted[k]] for k in wanted)
+    assert max(compared) < 60
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 50), (7, 7)], "a long, b long")
     found = dict(map(tuple, connect(edges).collect()))

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.shipping import ship_with_tasks
@@ -36,6 +36,8 @@ COUNTED_TOGETHER = 2_000_000
 POPULAR, MOST_POPULAR = 32, 1 << 18
 # Sets, and tokens of sets, that fill a block; the sets of a block are verified together.
 BLOCK_SETS, BLOCK_TOKENS = 1000, 4_000_000
+# Sets that share a first token and whose sketches are compared together; more of them are dealt to blocks.
+BUCKET_SETS = 20_000
 
 
 def sketches(sets: list[np.ndarray]) -> list[bytes]:
@@ -179,19 +181,68 @@ def intersections(tokens: np.ndarray, owner: np.ndarray, sets: int, slice_: int
     return shared
 
 
-def in_buckets(rows: DataFrame, step: Callable, schema: str = "a bigint, b bigint") -> DataFrame:
+def shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different rows (bucket, key) of buckets with several keys, from rows sorted by both.
+
+    ``beyond`` marks the keys that a bucket has after its first ``BUCKET_SETS``.  Only the last
+    row is carried from batch to batch, so a bucket may be of any size.
+    """
+
+    def rows(bucket: np.ndarray, key: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(key), pa.array(place >= BUCKET_SETS)], ["bucket", "key", "beyond"])
+
+    last, before = (np.empty(0, np.int64), np.empty(0, np.int64)), 0  # a row that waits for the next one, and its place
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bucket, key = (np.concatenate([held, batch.column(c).to_numpy()]) for held, c in zip(last, ("bucket", "key")))
+        new = np.r_[True, (bucket[1:] != bucket[:-1]) | (key[1:] != key[:-1])]
+        bucket, key = bucket[new], key[new]
+        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+        place = np.arange(len(bucket)) - np.repeat(starts, np.diff(np.r_[starts, len(bucket)]))
+        place[bucket == bucket[0]] += before
+        kept = np.flatnonzero((place[:-1] > 0) | (bucket[1:] == bucket[:-1]))
+        yield rows(bucket[kept], key[kept], place[kept])
+        last, before = (bucket[-1:], key[-1:]), int(place[-1])
+    if before:
+        yield rows(*last, np.array([before]))
+
+
+def in_buckets(rows: DataFrame, step: Callable, schema: str = "a bigint, b bigint", order: tuple[str, ...] = ("bucket",)) -> DataFrame:
     """``step`` over ``rows`` with the rows of a bucket side by side."""
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(step, schema)
+    return rows.repartition("bucket").sortWithinPartitions(*order).mapInArrow(step, schema)
+
+
+def plausible_groups(buckets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the ``classes`` (key, n, sketch) that plausible links within ``buckets`` (bucket, key) lead to."""
+    shared = saved(
+        in_buckets(buckets, shared_buckets, "bucket bigint, key bigint, beyond boolean", ("bucket", "key")), "shared-buckets"
+    )
+    large = saved(shared.where("beyond").select("bucket").distinct(), "large-buckets")
+    if large.isEmpty():
+        return saved(connect(in_buckets(shared.drop("beyond").join(classes, "key"), plausible_links(percent))), "similar-groups")
+    small = shared.drop("beyond").join(large, "bucket", "left_anti")
+    links = in_buckets(small.join(classes, "key"), plausible_links(percent))
+    crowded = shared.join(large, "bucket").select(F.col("key").alias("node"), F.col("bucket").alias("component"))
+    trees = linked_in_blocks(classes, crowded, plausible_links(percent), F.lit(1 / BUCKET_SETS))
+    return saved(connect(links.union(trees)), "similar-groups")
 
 
 def similar_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the ``sets`` (key, n, tokens) that links lead from one to another within ``groups`` (node, component).
+    """(node, component) of the ``sets`` (key, n, tokens) that are similar enough, or linked by such, within ``groups`` (node, component)."""
+    return linked_in_blocks(sets, groups, verified_links(percent), F.lit(1 / BLOCK_SETS) + F.col("n") / BLOCK_TOKENS)
+
+
+def linked_in_blocks(sets: DataFrame, groups: DataFrame, links_of: Callable, volume: Column) -> DataFrame:
+    """(node, component) of the ``sets`` (key, n and others) that links lead from one to another within ``groups`` (node, component).
+
+    ``links_of`` finds the links of a block, and ``volume`` is the share of a block that a set
+    fills.  A set may be in several groups.
 
     A group of more than one block is first dealt to blocks at random, twice, which joins
     most of what belongs together at a cost that grows with the group and not with its
     square.  After that only blocks that hold sets of different components meet.
     """
-    volume = F.lit(1 / BLOCK_SETS) + F.col("n") / BLOCK_TOKENS
     sized = saved(
         groups.select(F.col("node").alias("key"), F.col("component").alias("group")).join(sets.select("key", volume.alias("volume")), "key"),
         "similar-sizes",
@@ -202,7 +253,7 @@ def similar_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     dealt = placed.withColumn("deal", deals).select(
         "key", F.xxhash64("group", "deal", F.pmod(F.xxhash64("deal", "key"), F.col("blocks"))).alias("bucket")
     )
-    links = saved(in_buckets(sets.join(if_small(dealt), "key"), verified_links(percent)), "similar-links")
+    links = saved(in_buckets(sets.join(if_small(dealt), "key"), links_of), "similar-links")
     linked = saved(connect(links), "similar-components")
 
     parts = placed.where("blocks > 1").join(linked, F.col("key") == F.col("node"), "left").select(
@@ -231,7 +282,7 @@ def similar_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         F.explode(F.array_distinct(F.array("one.block", "other.block"))).alias("block"),
     )
     met = saved(own.select("key", "block").join(meetings, "block").select("bucket", "key"), "similar-meetings")
-    more = in_buckets(sets.join(if_small(met), "key"), verified_links(percent))
+    more = in_buckets(sets.join(if_small(met), "key"), links_of)
     return saved(connect(links.union(more)), "similar-components")
 
 
@@ -297,21 +348,10 @@ def similar_documents(documents: DataFrame, width: int, percent: int, orders: in
                         pa.array(np.repeat(np.array(keys, np.int64), [len(f) for f in firsts])),
                     ], ["bucket", "key"])
 
-    def shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in grouped(batches, "bucket"):
-            bucket, key = batch.column("bucket").to_numpy(), batch.column("key").to_numpy()
-            order = np.lexsort((key, bucket))
-            bucket, key = bucket[order], key[order]
-            new = np.r_[True, (bucket[1:] != bucket[:-1]) | (key[1:] != key[:-1])]
-            bucket, key = bucket[new], key[new]
-            same = bucket[1:] == bucket[:-1]
-            kept = np.r_[same, False] | np.r_[False, same]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[kept]), pa.array(key[kept])], ["bucket", "key"])
-
-    classes = members.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    firsts = documents.mapInArrow(first_buckets, "bucket bigint, key bigint")
-    buckets = in_buckets(firsts, shared_buckets, "bucket bigint, key bigint").join(classes, "key")
-    groups = saved(connect(in_buckets(buckets, plausible_links(percent))), "similar-groups")
+    classes = saved(
+        members.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "similar-sketches"
+    )
+    groups = plausible_groups(documents.mapInArrow(first_buckets, "bucket bigint, key bigint"), classes, percent)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(width)
@@ -319,8 +359,8 @@ def similar_documents(documents: DataFrame, width: int, percent: int, orders: in
             sets = [np.unique(s) for d, o in text_chunks(batch.column("text")) for s in hasher.shingles(d, o)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("key"), batch.column("component"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(sketches(sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary()),
-            ], ["key", "component", "n", "sketch", "tokens"])
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+            ], ["key", "component", "n", "tokens"])
 
     one_each = saved(
         members.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
@@ -329,7 +369,7 @@ def similar_documents(documents: DataFrame, width: int, percent: int, orders: in
     )
     sets = saved(
         documents.join(if_small(one_each), "doc_id").select("text", "key", "component")
-        .mapInArrow(whole_sets, "key bigint, component bigint, n bigint, sketch binary, tokens binary"),
+        .mapInArrow(whole_sets, "key bigint, component bigint, n bigint, tokens binary"),
         "similar-sets",
     )
     for order in range(1, orders):
@@ -342,14 +382,11 @@ def similar_documents(documents: DataFrame, width: int, percent: int, orders: in
                 ]
                 row = pa.array(np.repeat(np.arange(len(firsts)), [len(f) for f in firsts]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(firsts).view(np.int64)), *(batch.column(c).take(row) for c in ("key", "n", "sketch"))],
-                    ["bucket", "key", "n", "sketch"],
+                    [pa.array(np.concatenate(firsts).view(np.int64)), batch.column("key").take(row)], ["bucket", "key"]
                 )
 
-        narrowed = sets.select("key", "component", "n", "sketch", "tokens").mapInArrow(
-            next_buckets, "bucket bigint, key bigint, n bigint, sketch binary"
-        )
-        groups = saved(connect(in_buckets(narrowed, plausible_links(percent))), "similar-groups")
+        narrowed = sets.select("key", "component", "tokens").mapInArrow(next_buckets, "bucket bigint, key bigint")
+        groups = plausible_groups(narrowed, classes, percent)
         if order + 1 < orders:
             sets = sets.drop("component").join(groups.withColumnRenamed("node", "key"), "key")
 
