@@ -11,7 +11,9 @@ them by their number within their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -37,17 +39,19 @@ class TokenIds(dict):
     """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
     A single space between two visible characters always begins a token, so the parts
-    of a text between such spaces are encoded once and then looked up.
+    of a text between such spaces are encoded once and then looked up.  ``added`` tokens
+    stand for themselves wherever a text has them, and what lies between them is encoded alone.
     """
 
-    def __init__(self, ranks: bytes):
-        import re
-
+    def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         self.wide_space = re.compile(r"\s \s").search
+        self.added = {token: np.array([i], "<u4").tobytes() for token, i in (added or {}).items()}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.split = re.compile(f"({'|'.join(longest_first)})").split if self.added else lambda text: [text]
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= CACHED_PARTS:
@@ -59,6 +63,9 @@ class TokenIds(dict):
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def of(self, text: str) -> bytes:
+        return b"".join(self.added[part] if i % 2 else self.between(part) for i, part in enumerate(self.split(text)))
+
+    def between(self, text: str) -> bytes:
         if self.wide_space(text):
             return self.whole(text)
         first, *parts = text.split(" ")
@@ -75,14 +82,23 @@ def cut(ids: bytes, tokens: int) -> Iterator[tuple[int, bytes]]:
         start, end = end, end + tokens
 
 
-def token_pieces(documents: DataFrame, ranks: bytes, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def added_tokens(vocabulary: bytes) -> dict[str, int]:
+    """Ids of the tokens that a vocabulary in JSON has besides those it merges."""
+    tokens = json.loads(vocabulary)["added_tokens"]
+    for token in tokens:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on what stands beside it, which is not supported")
+    return {token["content"]: token["id"] for token in tokens}
+
+
+def token_pieces(documents: DataFrame, ranks: bytes, added: dict[str, int], tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of ``documents`` (doc_id, text): token ids, closed by id 0, cut to ``tokens`` at most.
 
     A null text counts as empty and so has one piece with id 0 alone.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(ranks)
+        encoder = TokenIds(ranks, added)
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -210,12 +226,18 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, tokens:
     """All of ``documents`` (doc_id, text) in sequences of at most ``tokens`` tokens.
 
     ``vocabulary`` is the file of byte-level token ranks, by default ``byte_bpe_50k.tiktoken``
-    in the folder that TOKENIZER_DIR names; it is read here and travels with the tasks.
+    in the folder that TOKENIZER_DIR names; it is read here and travels with the tasks.  The
+    added tokens are those of the .json file beside it; only a given ``vocabulary`` may lack one.
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     """
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
         ranks = file.read()
-    return pack(token_pieces(documents, ranks, tokens), tokens)
+    added, beside = {}, os.path.splitext(path)[0] + ".json"
+    if vocabulary is None or os.path.exists(beside):
+        with open(beside, "rb") as file:
+            added = added_tokens(file.read())
+    return pack(token_pieces(documents, ranks, added, tokens), tokens)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
