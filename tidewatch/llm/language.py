@@ -4,6 +4,9 @@ Two texts are as similar as the sets of their byte n-grams of one to four bytes
 (a blended spectrum of presences).  Kernel values against a few landmark texts
 stand for the whole kernel (Nystroem), a ridge regression on them tells each
 language from the rest, and texts are scored in batches by matrix products.
+
+A long text has nearly every hashed n-gram, whatever its language.  So it is cut
+into even pieces, which together have all its n-grams, and its scores are the means of theirs.
 """
 
 from __future__ import annotations
@@ -24,24 +27,38 @@ from tidewatch.llm.tables import corpus_table
 ship_with_tasks(__name__)
 
 FEATURE_BITS = 13
+# The longest piece of a text whose n-grams are taken together, and how many pieces are scored at once.
+PIECE_BYTES, PIECES_AT_ONCE = 4096, 512
 LANDMARKS = 200
 TRAINING_ROWS = 4000
 RIDGE = 1e-3
 
 
-def ngram_presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which hashed n-grams each text has, as a matrix of zeros and ones."""
-    texts, lengths = len(offsets) - 1, np.diff(offsets)
-    present = np.zeros((texts, 1 << FEATURE_BITS), np.float32)
+def pieces_of(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Offsets of the pieces of each text, the end of the text each piece is from, and the first piece of each text."""
+    lengths = np.diff(offsets)
+    counts = np.maximum(-(-lengths // PIECE_BYTES), 1)
+    first = np.cumsum(counts) - counts
+    text = np.repeat(np.arange(len(counts)), counts)
+    starts = offsets[text] + lengths[text] * (np.arange(len(text)) - first[text]) // counts[text]
+    return np.append(starts, offsets[-1]), offsets[text + 1], first
+
+
+def ngram_presence(data: np.ndarray, offsets: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
+    """Which hashed n-grams begin in each piece, as a matrix of zeros and ones; they may reach on to the end of its text."""
+    pieces, lengths = len(offsets) - 1, np.diff(offsets)
+    present = np.zeros((pieces, 1 << FEATURE_BITS), np.float32)
     flat = present.reshape(-1)
-    base = np.repeat(np.arange(texts, dtype=np.int64) << FEATURE_BITS, lengths)
-    remaining = np.repeat(offsets[1:], lengths) - np.arange(len(data))
+    data = data[offsets[0] : offsets[-1] + 3]
+    base = np.repeat(np.arange(pieces, dtype=np.int64) << FEATURE_BITS, lengths)
+    remaining = np.repeat(text_ends - offsets[0], lengths) - np.arange(len(base))
     code = np.zeros(len(data), np.uint32)
     for n in range(1, 5):
         code = code[: len(data) - n + 1] * np.uint32(257) + data[n - 1 :] + np.uint32(1)
         place = (code * np.uint32(2654435761)) >> np.uint32(32 - FEATURE_BITS)
-        whole = remaining[: len(code)] >= n  # no n-gram reaches into the next text
-        flat[(base[: len(code)] + place)[whole]] = 1
+        begun = min(len(code), len(base))
+        whole = remaining[:begun] >= n  # no n-gram reaches into the next text
+        flat[(base[:begun] + place[:begun])[whole]] = 1
     return present
 
 
@@ -65,6 +82,15 @@ class LanguageModel:
     def scores(self, present: np.ndarray) -> np.ndarray:
         return np.clip(self.kernel(present) @ self.weights, 0, 1)
 
+    def text_scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Scores of whole texts: the means over their pieces."""
+        bounds, ends, first = pieces_of(offsets)
+        scores = np.concatenate([
+            self.scores(ngram_presence(data, bounds[a : a + PIECES_AT_ONCE + 1], ends[a : a + PIECES_AT_ONCE]))
+            for a in range(0, len(ends), PIECES_AT_ONCE)
+        ])
+        return np.add.reduceat(scores, first) / np.diff(np.append(first, len(ends)))[:, None]
+
 
 def fit_language_model(bits: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
     """One ridge regression per language on the kernel values against evenly drawn landmarks."""
@@ -88,7 +114,12 @@ def fit_language_model(bits: np.ndarray, labels: list[str], landmarks: int = LAN
 
 @F.arrow_udf(T.BinaryType())
 def presence_bits(texts: pa.Array) -> pa.Array:
-    rows = [r.tobytes() for d, o in text_chunks(texts) for r in np.packbits(ngram_presence(d, o) > 0, axis=1)]
+    """The n-grams of each text as bits; of a long text, those of its middle piece, as an example of what is scored."""
+    rows: list[bytes] = []
+    for data, offsets in text_chunks(texts):
+        bounds, ends, first = pieces_of(offsets)
+        for i in (first + np.append(first[1:], len(ends))) // 2:
+            rows.append(np.packbits(ngram_presence(data, bounds[i : i + 2], ends[i : i + 1]) > 0).tobytes())
     return pa.array(rows, pa.binary())
 
 
@@ -106,7 +137,7 @@ def identify_language(documents: DataFrame, rows: int = TRAINING_ROWS) -> DataFr
 
     @F.arrow_udf("struct<language:string,score:double>")
     def best(texts: pa.Array) -> pa.Array:
-        scores = [model.scores(ngram_presence(d, o)) for d, o in text_chunks(texts)]
+        scores = [model.text_scores(d, o) for d, o in text_chunks(texts)]
         scores = np.concatenate(scores) if scores else np.zeros((0, len(model.languages)))
         names = pa.array(model.languages, pa.string()).take(pa.array(scores.argmax(1)))
         return pa.StructArray.from_arrays([names, pa.array(scores.max(1).astype(float))], ["language", "score"])
