@@ -3,7 +3,7 @@
 A fingerprint is a sum of wide vectors, one for each paragraph, modulo powers of
 two.  So it does not depend on the order of the paragraphs, and one can be added or
 taken away without reading the rest.  Eight 64-bit lanes, hashed from the whole
-paragraph, tell equal texts from different ones.  256 lanes of 8 bits count the
+paragraph, tell equal texts from different ones.  256 lanes of 32 bits count the
 paragraph's word pairs with random signs; the length of the difference of two
 such vectors estimates how many word pairs the texts do not share.
 """
@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 EXACT_LANES = 8
 LIKENESS_LANES = 256
 _SEEDS = mix(np.arange(1, EXACT_LANES + 1, dtype=np.uint64)) | np.uint64(1)
-_BYTES = 8 * EXACT_LANES + LIKENESS_LANES
+_BYTES = 8 * EXACT_LANES + 4 * LIKENESS_LANES
 
 
 def vectors(data: np.ndarray, offsets: np.ndarray, words: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -55,16 +55,16 @@ def vectors(data: np.ndarray, offsets: np.ndarray, words: WordHasher) -> tuple[n
     lane = (mixed >> np.uint64(56)).astype(np.int64)
     sign = (mixed & np.uint64(1)).astype(np.int64) * 2 - 1
     counts = np.bincount(text * LIKENESS_LANES + lane, sign, texts * LIKENESS_LANES).astype(np.int64)
-    return exact, (counts & 255).astype(np.uint8).reshape(texts, LIKENESS_LANES)
+    return exact, counts.astype(np.uint32).reshape(texts, LIKENESS_LANES)
 
 
 def encode(exact: np.ndarray, likeness: np.ndarray) -> str:
-    return base64.b64encode(exact.astype("<u8").tobytes() + likeness.tobytes()).decode()
+    return base64.b64encode(exact.astype("<u8").tobytes() + likeness.astype("<u4").tobytes()).decode()
 
 
 def decode(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw, "<u8", EXACT_LANES), np.frombuffer(raw, np.uint8, offset=8 * EXACT_LANES)
+    return np.frombuffer(raw, "<u8", EXACT_LANES), np.frombuffer(raw, "<u4", offset=8 * EXACT_LANES)
 
 
 def text_fingerprint(text: str) -> str:
@@ -104,15 +104,16 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     a, b = (np.frombuffer(b"".join(map(base64.b64decode, x.to_pylist())), np.uint8).reshape(-1, _BYTES) for x in (left, right))
 
     def squares(lanes: np.ndarray) -> np.ndarray:
-        return (lanes[:, 8 * EXACT_LANES :].view(np.int8).astype(np.int64) ** 2).sum(1)
+        return (lanes.view("<i4").astype(float) ** 2).sum(1)
 
-    both = squares(a) + squares(b)
-    near = np.clip(1 - squares(a - b) / np.maximum(both, 1), 0, 1) * (both > 0)
+    c, d = (np.ascontiguousarray(x[:, 8 * EXACT_LANES :]).view("<u4") for x in (a, b))
+    both = squares(c) + squares(d)
+    near = np.clip(1 - squares(c - d) / np.maximum(both, 1), 0, 1) * (both > 0)
     return pa.array(np.where((a == b).all(1), 1.0, near))
 
 
 def with_next(documents: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, text, fingerprint) with ``next_text`` and ``next_fingerprint`` of the next doc_id.
+    """``documents`` (doc_id, text) with ``next_text``, the text of the next doc_id.
 
     After the last one comes the first.
 
@@ -126,7 +127,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     limits = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>")
     part = F.coalesce(F.size(F.filter(limits, lambda b: b <= F.col("doc_id"))), F.lit(0))
     place = F.struct("doc_id", F.xxhash64("text").alias("hash"))
-    rows = documents.select("doc_id", "text", "fingerprint", place.alias("place"), F.when(F.col("doc_id").isNull(), 0).otherwise(part).alias("part"))
+    rows = documents.select("doc_id", "text", place.alias("place"), F.when(F.col("doc_id").isNull(), 0).otherwise(part).alias("part"))
     firsts = sorted(rows.groupBy("part").agg(F.min("place").alias("first")).collect())  # one row for each range
     before = [(*f["first"], firsts[i - 1]["part"]) for i, f in enumerate(firsts)]
     seams = spark.createDataFrame(before, "id bigint, hash bigint, before int")
@@ -134,10 +135,9 @@ def with_next(documents: DataFrame) -> DataFrame:
     guests = F.when(F.col("before").isNull(), F.array(F.struct(F.col("part"), F.lit(False).alias("guest")))).otherwise(
         F.array(F.struct(F.col("part"), F.lit(False).alias("guest")), F.struct(F.col("before").alias("part"), F.lit(True).alias("guest")))
     )
-    dealt = rows.join(F.broadcast(seams), seam, "left").select("doc_id", "text", "fingerprint", "place", F.inline(guests))
+    dealt = rows.join(F.broadcast(seams), seam, "left").select("doc_id", "text", "place", F.inline(guests))
     order = Window.partitionBy("part").orderBy("guest", "place")
-    following = {f"next_{c}": F.lead(c).over(order) for c in ("text", "fingerprint")}
-    return dealt.withColumns(following).where("NOT guest").drop("place", "part", "guest")
+    return dealt.withColumn("next_text", F.lead("text").over(order)).where("NOT guest").drop("place", "part", "guest")
 
 
 def compare_fingerprints(documents: DataFrame) -> DataFrame:
@@ -150,9 +150,10 @@ def compare_fingerprints(documents: DataFrame) -> DataFrame:
     n = F.char_length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    rows = with_next(texts.withColumn("fingerprint", fingerprint("text"))).select(
+    rows = with_next(texts).select(
         "doc_id", n.cast("bigint").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        "fingerprint", fingerprint(edited).alias("edited_fingerprint"), "next_fingerprint",
+        fingerprint("text").alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
+        fingerprint("next_text").alias("next_fingerprint"),
     )
     return rows.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
