@@ -2,8 +2,9 @@
 
 Frequent phrases are found in two passes over the texts.  The first one mines shards of
 bounded size completely, each at a support lowered to its share of the corpus: a phrase
-that is frequent in all is frequent enough in one of them.  The second pass counts what
-any shard found, exactly and everywhere.
+that is frequent in all is frequent enough in one of them.  Where a shard does not name a
+phrase, it has it less often than its lowered support, so what the others counted shows
+which phrases may still be frequent in all.  The second pass counts these exactly.
 
 A phrase is then rated by its weakest cut: how much more often both sides stand together
 than if each came on its own.  Phrases that only ever occur inside a longer one are left out.
@@ -15,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
 # Words that are mined together.
 SHARD_WORDS = 3_000_000
-# Hashes of the phrases that shards found are marked in so many bits; a phrase that shares its
+ROWS_AT_ONCE = 50_000
+# Hashes of the phrases that may be frequent are marked in so many bits; a phrase that shares its
 # bit with one of them is counted in vain, but none is missed.
 MARK_BITS = 26
 
@@ -45,15 +48,18 @@ class Words:
 
     hashes: list[np.ndarray] = field(default_factory=list)
     pieces: list[np.ndarray] = field(default_factory=list)  # a number for each stretch that phrases stay within
-    spans: list[np.ndarray] = field(default_factory=list)  # first and last-plus-one byte in the shard's text
+    spans: list[np.ndarray] = field(default_factory=list)  # first and last-plus-one bytes in the shard's text
     size: int = 0
     whole: int = 1
 
     def joined(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.concatenate(self.hashes), np.concatenate(self.pieces)
+        """Hashes and pieces of all words; the parts are let go."""
+        both = np.concatenate(self.hashes), np.concatenate(self.pieces)
+        self.hashes, self.pieces = [], []
+        return both
 
 
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Words], list[np.ndarray]]]:
+def shards(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[tuple[dict[str, Words], list[np.ndarray]]]:
     """The words of (lang, whole, text) rows by language, and the text itself, a shard at a time.
 
     ``whole`` is the language's size in bytes.
@@ -85,11 +91,13 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Words]
                 mine, part = own[owner], shard[lang]
                 part.hashes.append(hashes[mine])
                 part.pieces.append(piece[mine])
-                part.spans.append(np.stack([starts[mine], ends[mine]], 1) + held)
+                if with_text:
+                    part.spans.append((np.stack([starts[mine], ends[mine]]) + held).astype(np.uint32))
                 part.size += int(sizes[some].sum())
                 part.whole = wholes[row + some[0]]
             row += texts
-            text.append(data)
+            if with_text:
+                text.append(data)
             words, held = words + len(starts), held + len(data)
             if words >= SHARD_WORDS:
                 yield shard, text
@@ -120,8 +128,8 @@ def longer(at: np.ndarray, length: int, pieces: np.ndarray) -> np.ndarray:
     return at[pieces[at] == pieces[at + length - 1]]
 
 
-def mine(part: Words, salted: np.uint64, support: int) -> Iterator[np.ndarray]:
-    """Hashes of all phrases that occur ``support`` times or more."""
+def mine(part: Words, salted: np.uint64, support: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and counts of all phrases that occur ``support`` times or more."""
     words, pieces = part.joined()
     at = np.empty(0, np.int64)
     seen = np.empty(1 << 24, bool)
@@ -132,24 +140,41 @@ def mine(part: Words, salted: np.uint64, support: int) -> Iterator[np.ndarray]:
         hashes = phrase_hashes(words, at, length, salted)
         ordered = np.sort(hashes)
         first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        frequent = ordered[first[np.diff(np.r_[first, len(ordered)]) >= support]]
-        yield frequent
+        times = np.diff(np.r_[first, len(ordered)])
+        frequent = ordered[first[times >= support]]
+        yield frequent, times[times >= support]
         seen[:] = False
         seen[frequent >> np.uint64(40)] = True
         at = at[seen[hashes >> np.uint64(40)]]
 
 
 def locally_frequent(documents: DataFrame, support: int) -> DataFrame:
-    """Hashes of the phrases that are frequent in a shard of ``documents`` (lang, whole, text) for its size."""
+    """Phrases that are frequent in a shard of ``documents`` (lang, whole, text) for its size.
+
+    Returns (language, hash, above) for each shard: how much more often it has the phrase than
+    one that it need not name.  A null hash stands for all that need not be named, with the
+    largest count they can have.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, _ in shards(batches):
+        for shard, _ in shards(batches, with_text=False):
             for lang, part in shard.items():
-                lowered = max(1, -(-support * part.size // max(part.whole, 1)))
-                for found in mine(part, salt(lang), lowered):
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+                salted = salt(lang)
+                unnamed = max(1, -(-support * part.size // max(part.whole, 1))) - 1
+                rest = pa.array([None], pa.int64()), np.array([unnamed])
+                named = ((pa.array(h.view(np.int64)), n - unnamed) for h, n in mine(part, salted, unnamed + 1))
+                for hashes, above in chain([rest], named):
+                    language = pa.array(np.full(len(above), salted).view(np.int64))
+                    yield pa.RecordBatch.from_arrays([language, hashes, pa.array(above, pa.int64())], ["language", "hash", "above"])
+
+    return documents.select("lang", "whole", "text").mapInArrow(run, "language bigint, hash bigint, above bigint")
+
 
-    return documents.select("lang", "whole", "text").mapInArrow(run, "hash bigint")
+def candidates(named: DataFrame, support: int) -> DataFrame:
+    """Hashes of the phrases that may occur ``support`` times in all shards together, from what each of them ``named``."""
+    sums = saved(named.groupBy("language", "hash").agg(F.sum("above").alias("above")), "shard-phrases")
+    unnamed = sums.where("hash IS NULL").select("language", F.col("above").alias("unnamed"))
+    return sums.where("hash IS NOT NULL").join(if_small(unnamed), "language").where(F.col("above") + F.col("unnamed") >= support)
 
 
 def marked(hashes: DataFrame) -> np.ndarray:
@@ -168,7 +193,7 @@ def counted(documents: DataFrame, marks: np.ndarray) -> DataFrame:
     low = np.uint64((1 << MARK_BITS) - 1)
 
     def count(part: Words, text: bytes, salted: np.uint64) -> Iterator[tuple[list[str], np.ndarray]]:
-        (words, pieces), spans = part.joined(), np.concatenate(part.spans)
+        (words, pieces), (starts, ends) = part.joined(), np.concatenate(part.spans, axis=1)
         yield [""], np.array([len(words)])
         at = np.empty(0, np.int64)
         for length in range(1, LONGEST + 1):
@@ -178,12 +203,16 @@ def counted(documents: DataFrame, marks: np.ndarray) -> DataFrame:
             kept = (shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
             at = at[kept]
             _, first, times = np.unique(hashes[kept], return_index=True, return_counts=True)
-            begin, end = spans[at[first], 0].tolist(), spans[at[first] + length - 1, 1].tolist()
-            yield [b" ".join(text[a:b].split()).decode() for a, b in zip(begin, end)], times
+            first = at[first]
+            for i in range(0, len(first), ROWS_AT_ONCE):
+                some = first[i : i + ROWS_AT_ONCE]
+                places = zip(starts[some].tolist(), ends[some + length - 1].tolist())
+                yield [b" ".join(text[a:b].split()).decode() for a, b in places], times[i : i + ROWS_AT_ONCE]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in shards(batches):
-            text = np.concatenate(parts).tobytes().lower()
+        for shard, parts in shards(batches, with_text=True):
+            text = b"".join(parts).lower()
+            parts.clear()
             for lang, part in shard.items():
                 for phrases, times in count(part, text, salt(lang)):
                     yield pa.RecordBatch.from_arrays(
@@ -202,7 +231,7 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT) -> DataFrame:
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     sizes = texts.groupBy("lang").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("whole"))
     texts = texts.join(if_small(sizes), "lang")
-    marks = marked(locally_frequent(texts, support))
+    marks = marked(candidates(locally_frequent(texts, support), support))
     totals = counted(texts, marks).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return saved(totals.where((F.col("n") >= support) | (F.col("phrase") == "")), "frequent-phrases")
 
