@@ -118,6 +118,14 @@ def test_neighbours_of_few(spark):
     assert neighbours.nearest_neighbours(two.limit(0), ask).count() == 0
 
 
+def test_neighbours_among_many_copies(spark):
+    """Whatever leaf a query starts in, it gets as many neighbours as there can be."""
+    rows = [(i, [1.0, 1.0, 0.0]) for i in range(300)] + [(300 + i, [1.0, float(i), 1.0]) for i in range(25)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, neighbours.F.col("vec_id") % 20 == 0).groupBy("query_id").count().collect()
+    assert len(found) == 17 and all(r["count"] == 20 for r in found)
+
+
 def aligned(text: str | None, tokenizer, model) -> tuple[int, int, int, Counter, str]:
     """Token counts, groups, links and the digest for one text, each token compared with each other one."""
     spelled = " " + (text or "")

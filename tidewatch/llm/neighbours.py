@@ -29,7 +29,9 @@ ship_with_tasks(__name__)
 
 NEIGHBOURS = 20
 TREES = 3
-LEAF_ROWS = 1024
+# A leaf has about so many vectors at most.  Comparing a query with some thousand vectors at once costs less than
+# sending it to more leaves.  Smaller tables get FEWEST_SPLITS levels, so that they are searched in part, too.
+LEAF_ROWS, FEWEST_SPLITS = 16384, 4
 # The trees are fitted on so many vectors at most, and the number of leaves to visit on so many queries of these.
 SAMPLE_ROWS, SAMPLE_QUERIES, LEAST_SAMPLE_PER_LEAF = 16384, 300, 16
 RECALL = 0.96
@@ -51,6 +53,8 @@ class Forest:
     borders: np.ndarray  # trees x nodes
     depth: int
     reach: float
+    least: int  # so many vectors at least must lie in the leaves that a query visits in one of the trees
+    held: np.ndarray  # vectors of the sample in each leaf
     visits: int = 1
 
     @property
@@ -78,11 +82,11 @@ class Forest:
         return np.einsum("qc,tnc->qtn", scaled, self.directions[:, :, :-1], optimize=True) - self.borders
 
     def search(self, misses: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves for one query, over all trees."""
+        """The first ``visits`` leaves for one query, over all trees; more only if these hold too few vectors."""
         queue = [(0.0, tree, 0) for tree in range(len(misses))]
         found: list[int] = []
-        inner = self.leaves - 1
-        while queue and len(found) < visits:
+        inner, met = self.leaves - 1, [0] * len(misses)
+        while queue and (len(found) < visits or max(met) < self.least):
             missed, tree, node = heapq.heappop(queue)
             while node < inner:
                 beyond = misses[tree, node]
@@ -90,6 +94,7 @@ class Forest:
                 heapq.heappush(queue, (max(missed, abs(beyond)), tree, 4 * node + 3 - near))
                 node = near
             found.append(node - inner + tree * self.leaves)
+            met[tree] += self.held[found[-1]]
         return found
 
 
@@ -103,10 +108,12 @@ def fit_forest(sample: np.ndarray, rows: int, reach: float, neighbours: int, tre
     """A forest for ``rows`` vectors, of which ``sample`` are some."""
     rng = np.random.default_rng(7)
     depth = 0
-    while rows >> depth > leaf_rows and len(sample) >> depth > LEAST_SAMPLE_PER_LEAF:
+    while (rows >> depth > leaf_rows or depth < FEWEST_SPLITS) and len(sample) >> depth > LEAST_SAMPLE_PER_LEAF:
         depth += 1
     nodes = (1 << depth) - 1
-    forest = Forest(np.zeros((trees, nodes, sample.shape[1] + 1)), np.zeros((trees, nodes)), depth, reach)
+    forest = Forest(
+        np.zeros((trees, nodes, sample.shape[1] + 1)), np.zeros((trees, nodes)), depth, reach, neighbours + 1, np.zeros(trees << depth, int)
+    )
     lifted = forest.lifted(sample)
     for tree in range(trees):
         parts = [np.arange(len(sample))]
@@ -119,6 +126,7 @@ def fit_forest(sample: np.ndarray, rows: int, reach: float, neighbours: int, tre
             border = float(np.median(projected)) if len(part) else 0.0
             forest.directions[tree, node], forest.borders[tree, node] = direction, border
             parts += [part[projected <= border], part[projected > border]]
+    forest.held = np.bincount(forest.places(sample).ravel(), minlength=trees << depth)
     forest.visits = needed_visits(forest, sample, rows, neighbours)
     return forest
 
@@ -224,7 +232,7 @@ def nearest_neighbours(
     ).first()
     if not total:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
+    sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
     forest = fit_forest(matrix(sample.column(0)), total, float(np.sqrt(reach)), neighbours, trees, leaf_rows)
 
     placed = saved(with_leaves(points, forest, False), "placed-vectors")
