@@ -289,3 +289,24 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[900] == scores[901] < toxicity.THRESHOLD
     assert toxicity.score_toxicity(documents, labels.where("false")).where("toxicity <> 0").count() == 0
     assert toxicity.score_toxicity(nothing, labels).count() == 0
+
+
+def test_repeated_passages_inside_lines(spark):
+    """Passages that begin and end inside lines are cut, in scripts with and without spaces, wherever they stand."""
+    sentences = [" ".join(words(9, 400 + i)).capitalize() + "." for i in range(8)]
+    passage, unspaced = " ".join(sentences), "".join("".join(chr(0x4E00 + 11 * i + j) for j in range(25)) + "。" for i in range(4))
+    own = [" ".join(words(7, 500 + i)) + "." for i in range(12)]
+    texts = [
+        f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", f"{passage} {own[4]}\n{own[5]}", f"{own[6]}\x1e {passage}",
+        f"{own[7]}{unspaced}{own[8]}", f"{own[9]} {unspaced}{own[10]}",
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in drop_repeated_lines(documents).collect()}
+    wanted = [texts[0], f"{own[2]} {own[3]}", f"{own[4]}\n{own[5]}", own[6]]
+    assert [found[i]["text"] for i in range(4)] == wanted
+    assert found[4]["text"] == texts[4] and len(found[5]["text"]) < len(texts[5]) - 70
+    for i, text in enumerate(texts):
+        rest, at = "", 0
+        for span in found[i]["removed_spans"]:
+            rest, at = rest + text[at : span["start"]], span["end"]
+        assert (rest + text[at:]).split() == found[i]["text"].split()

@@ -81,7 +81,7 @@ def nearest(vectors: dict[int, np.ndarray], query: int, k: int) -> list[int]:
 
 def test_neighbours_equal_brute_force_where_all_leaves_count(spark, monkeypatch):
     """With every leaf visited, ties, copies and odd vectors come out as in an exhaustive search."""
-    monkeypatch.setattr(neighbours, "RECALL", 1.0)
+    monkeypatch.setattr(neighbours, "needed_visits", lambda *_: 1 << 30)
     monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
     monkeypatch.setattr(neighbours, "CELL_QUERIES", 7)
     rng = np.random.default_rng(1)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.shipping import ship_with_tasks
+from tidewatch.llm.marks import have_marks, marked
 from tidewatch.llm.shingles import WordHasher, mix, text_chunks
 from tidewatch.llm.tables import corpus_table, if_small, saved
 
@@ -35,9 +36,6 @@ BREAKS = b".,;:!?\n\v\f\r"
 # Words that are mined together.
 SHARD_WORDS = 3_000_000
 ROWS_AT_ONCE = 50_000
-# Hashes of the phrases that may be frequent are marked in so many bits; a phrase that shares its
-# bit with one of them is counted in vain, but none is missed.
-MARK_BITS = 26
 
 _PLACES = mix(np.arange(1, LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -177,20 +175,9 @@ def candidates(named: DataFrame, support: int) -> DataFrame:
     return sums.where("hash IS NOT NULL").join(if_small(unnamed), "language").where(F.col("above") + F.col("unnamed") >= support)
 
 
-def marked(hashes: DataFrame) -> np.ndarray:
-    """A bit for each value that the last MARK_BITS bits of ``hashes`` take, in words of 64."""
-    place = F.col("hash").bitwiseAND((1 << MARK_BITS) - 1)
-    bits = hashes.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
-    found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # never more than 2 ** (MARK_BITS - 6) rows
-    marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return marks.view(np.uint64)
-
-
 def counted(documents: DataFrame, marks: np.ndarray) -> DataFrame:
     """(lang, phrase, n) of each shard for the phrases whose hashes have ``marks``; the phrase '' counts all words."""
     shared = documents.sparkSession.sparkContext.broadcast(marks)
-    low = np.uint64((1 << MARK_BITS) - 1)
 
     def count(part: Words, text: bytes, salted: np.uint64) -> Iterator[tuple[list[str], np.ndarray]]:
         (words, pieces), (starts, ends) = part.joined(), np.concatenate(part.spans, axis=1)
@@ -199,8 +186,7 @@ def counted(documents: DataFrame, marks: np.ndarray) -> DataFrame:
         for length in range(1, LONGEST + 1):
             at = longer(at, length, pieces)
             hashes = phrase_hashes(words, at, length, salted)
-            place = hashes & low
-            kept = (shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+            kept = have_marks(hashes, shared.value)
             at = at[kept]
             _, first, times = np.unique(hashes[kept], return_index=True, return_counts=True)
             first = at[first]
