@@ -224,64 +224,24 @@ def path_attributions(spark: SparkSession, rows: DataFrame, model_path: str, cla
     return rows.select(id_col, class_col, scaled_col, *keep).mapInPandas(run, schema)
 
 
-def _top_features(values: np.ndarray, contrib: np.ndarray, names: Sequence[str], n: int = 5) -> list[dict]:
-    """Top ``n`` entries of one row, ranked like :func:`top_contributions`."""
-    rounded = np.round(contrib, 4)
-    order = sorted(range(len(names)), key=lambda i: (-abs(rounded[i]), i))[:n]
-    return [
-        {
-            "feature": names[i],
-            "value": float(np.round(values[i], 4)),
-            "contribution": float(rounded[i]),
-            "direction": "toward_attack" if contrib[i] > 0 else "toward_benign",
-        }
-        for i in order
-    ]
-
-
-def explain_flagged(spark: SparkSession, scored: DataFrame, det) -> DataFrame:
-    """Add top_features and verdict to the flagged rows of scored flows; other rows get nulls.
-
-    ``scored`` carries the raw features.  One Arrow pass over all rows: the
-    forest attribution, the top five and the verdict are computed only for
-    flagged rows (attack predicted or anomalous); the others pass through, so
-    the scoring lineage is evaluated once and nothing is joined.
-    """
-    from tidewatch.operators.scaler import apply_scaler
-
-    forest = spark.sparkContext.broadcast(forest_arrays(spark, f"{det.path}/classifier", len(det.classes)))
-    index = {c: i for i, c in enumerate(det.classes)}
-    flag = (F.col("predicted_class") != F.lit(BENIGN)) | F.col("anomalous")
-    rows = apply_scaler(scored.withColumn("_flag", F.coalesce(flag, F.lit(True))), det.scaler, FEATURES, "_scaled")
-    rows = rows.withColumn("_raw", F.array(*[F.col(f).cast("double") for f in FEATURES]))
-    out_fields = [f for f in scored.schema.fields]
-    schema = T.StructType([
-        *out_fields,
-        T.StructField("top_features", TOP_FEATURES_SCHEMA),
-        T.StructField("verdict", T.StringType()),
-    ])
-    keep = [f.name for f in out_fields]
-    names = list(FEATURES)
+def contribution_column(spark: SparkSession, model_path: str, classes: Sequence[str], scaled: Column | str,
+                        predicted: Column | str) -> Column:
+    """array<double> of each feature's contribution to the predicted class; null where ``scaled`` is null.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        arrays = forest.value
-        for pdf in batches:
-            out = pdf[keep].copy()
-            tops: list = [None] * len(pdf)
-            texts: list = [None] * len(pdf)
-            hit = np.flatnonzero(pdf["_flag"].to_numpy(dtype=bool))
-            if hit.size:
-                sub = pdf.iloc[hit]
-                x = np.stack(sub["_scaled"].to_numpy()).astype(float)
-                raw = np.stack(sub["_raw"].to_numpy()).astype(float)
-                cls = np.array([index.get(c, 0) for c in sub["predicted_class"]], dtype=np.int64)
-                _bias, contrib = attribute(arrays, x, cls)
-                for j, i in enumerate(hit):
-                    top = _top_features(raw[j], contrib[j], names)
-                    tops[i] = top
-                    texts[i] = verdict_text(sub["predicted_class"].iloc[j], float(sub["confidence"].iloc[j]), top)
-            out["top_features"] = tops
-            out["verdict"] = texts
-            yield out
+    As a column function it sends nothing but the features through Python, and rows keep their place.
+    """
+    forest = spark.sparkContext.broadcast(forest_arrays(spark, model_path, len(classes)))
+    index = {c: i for i, c in enumerate(classes)}
 
-    return rows.mapInPandas(run, schema)
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def contributions(features: pd.Series, named: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(features), dtype=object)
+        there = np.flatnonzero(features.notna().to_numpy())
+        if there.size:
+            x = np.stack(features.iloc[there].to_numpy()).astype(float)
+            cls = np.array([index.get(c, 0) for c in named.iloc[there]], dtype=np.int64)
+            for i, row in zip(there, attribute(forest.value, x, cls)[1]):
+                out.iat[i] = row
+        return out
+
+    return contributions(scaled, predicted)

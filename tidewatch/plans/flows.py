@@ -20,6 +20,7 @@ from tidewatch.operators import ranking, split
 from tidewatch.plans import inputs
 from tidewatch.schema import BENIGN, DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, FEATURES
 from tidewatch.session import new_run_dir
+from tidewatch.sources.flows import parse_export, typed_columns
 from tidewatch.sources.tables import SourceError, check_source, read_table
 
 SLICE_START = 15_000
@@ -30,7 +31,9 @@ REPLAY_BENIGN_QUOTA = 30
 
 def check_flow_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture file: rows, non-finite rows, unlabeled and padded labels, time range,
-    out-of-order (late) rows and rows repeating an earlier row of the file.
+    out-of-order (late) rows and rows repeating a flow of an earlier row of the file.
+
+    A flow repeats when host, features and trimmed label do; its key and time may differ.
 
     Fails fast when the table is missing, lists no file or holds no rows.
     """
@@ -54,7 +57,7 @@ def check_flow_source(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows are compared through two independent content hashes (96 bits), so
     # only (file, hashes) is shuffled instead of whole rows; a false match needs
     # a collision in both.
-    content = [F.col(c) for c in raw.columns if c not in ("record_id", "line_no", "source_file")]
+    content = [F.col("host_id"), trimmed, *[F.col(f) for f in FEATURES]]
     repeated = (
         raw.select("source_file", F.xxhash64(*content).alias("_h1"), F.hash(*content, *[F.isnull(c) for c in content]).alias("_h2"))
         .groupBy("source_file", "_h1", "_h2")
@@ -103,6 +106,31 @@ def ingest_flow_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def ingest_csv_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read the flow meter's CSV files under ``path``, write the clean flow table and quarantine malformed rows.
+
+    One row per data row of all files: source_file, line_no, status, label and features.  status is
+    'malformed' (fields are missing or too many), 'nonfinite' (a feature is missing, NaN or infinite) or
+    'ok'; only ok rows have a label and features.  Under ``out_dir``, clean_flows holds the ok rows in
+    flow_records layout, quarantine the malformed ones with their text, and counts the rows per file and status.
+    """
+    out = out_dir or new_run_dir(spark, "csv_ingest")
+    rows = parse_export(spark, path).select("source_file", "line_no", "record", "malformed", *typed_columns())
+    status = F.when(F.col("malformed"), "malformed").when(any_nonfinite(FEATURES), "nonfinite").otherwise("ok")
+    ok = F.col("status") == "ok"
+    rows = rows.withColumn("status", status)
+    rows.select(
+        "source_file", "line_no", "status", F.when(F.col("malformed"), F.col("record")).alias("record"),
+        *[F.when(ok, F.col(f)).alias(f) for f in FEATURES], F.when(ok, clean_label("label")).alias("label"),
+    ).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    clean = rows.where(ok).select(F.xxhash64("source_file", "line_no").alias("record_id"), "source_file", "line_no", *FEATURES, "label")
+    clean.write.parquet(f"{out}/clean_flows")
+    rows.where("status = 'malformed'").select("source_file", "line_no", "record").write.parquet(f"{out}/quarantine")
+    rows.groupBy("source_file", "status").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{out}/counts")
+    return rows.select("source_file", "line_no", "status", "label", F.when(ok, feature_map(FEATURES)).alias("features"))
+
+
 def drop_nonfinite_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow rows whose 78 features are all present and finite, label untouched."""
     raw = inputs.flow_records(spark, data_dir)

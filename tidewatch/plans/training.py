@@ -19,11 +19,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.expressions import alert_level, best_action
+from tidewatch.functions.expressions import alert_level, best_action, feature_array
 from tidewatch.operators import classifier as clf
+from tidewatch.operators import explain as explain_ops
 from tidewatch.operators import iforest, scaler, split, thresholds
 from tidewatch.plans import inputs
 from tidewatch.schema import (
@@ -36,6 +37,7 @@ from tidewatch.schema import (
 )
 from tidewatch.session import work_root
 from tidewatch.sources.settings import settings_lines
+from tidewatch.sources.tables import table_exists
 
 
 @dataclass
@@ -209,35 +211,67 @@ def score_rows(
     return out
 
 
-def score_flows(spark: SparkSession, data_dir: str, explain: bool = False) -> DataFrame:
-    """Batch scoring of every clean flow with the trained detector.
+def chosen_detector(spark: SparkSession, data_dir: str, detector: str | None) -> Detector:
+    """The saved detector in the folder ``detector``; without one, that trained on ``data_dir``."""
+    return load_detector(spark, detector or detector_path(spark, data_dir))
+
+
+def deployed_threshold(spark: SparkSession, data_dir: str, det: Detector) -> float:
+    """The anomaly threshold of the latest settings version of a data folder; the detector's own if there is none."""
+    if not table_exists(spark, data_dir, "detector_settings"):
+        return det.threshold
+    latest = inputs.config(spark, data_dir).filter("threshold IS NOT NULL").orderBy(F.desc("written_at"), F.desc("config_version"))
+    row = latest.select("threshold").first()
+    return det.threshold if row is None else float(row[0])
+
+
+def with_response(scored: DataFrame, classes: list[str]) -> DataFrame:
+    """Add the action with the best expected reward and the alert level to rows scored by both tiers."""
+    benign_pos = classes.index(BENIGN) + 1 if BENIGN in classes else None
+    p_benign = F.try_element_at(F.col("probs"), F.lit(benign_pos)) if benign_pos else F.lit(0.0)
+    action, _value = best_action(F.lit(1.0) - p_benign)
+    return scored.withColumn("action", action).withColumn("alert_level", alert_level("predicted_class", "anomalous", "action"))
+
+
+def with_explanations(spark: SparkSession, scored: DataFrame, det: Detector, wanted: Column | None = None) -> DataFrame:
+    """Add ``top_features`` and ``verdict`` to the flagged rows of scored flows (all features present); null in others.
+
+    Flagged are rows with an attack class or an anomaly; ``wanted`` restricts them further.
+    """
+    flag = F.coalesce((F.col("predicted_class") != F.lit(BENIGN)) | F.col("anomalous"), F.lit(True))
+    flag = flag if wanted is None else flag & wanted
+    rows = scaler.apply_scaler(scored.withColumn("_flag", flag), det.scaler, FEATURES, "_scaled")
+    features = F.when(F.col("_flag"), F.col("_scaled"))
+    rows = rows.withColumn(
+        "_parts", explain_ops.contribution_column(spark, f"{det.path}/classifier", det.classes, features, "predicted_class")
+    )
+    top = explain_ops.top_contributions(feature_array(FEATURES), F.col("_parts"))
+    told = explain_ops.verdicts(rows.withColumn("top_features", F.when(F.col("_flag"), top)))
+    return told.withColumn("verdict", F.when(F.col("_flag"), F.col("verdict"))).drop("_flag", "_scaled", "_parts")
+
+
+def score_flows(spark: SparkSession, data_dir: str, explain: bool = False, detector: str | None = None) -> DataFrame:
+    """Batch scoring of every clean flow with a trained detector and the deployed settings.
 
     Scale → class probabilities → anomaly score → action with the best expected
     reward → alert level; with ``explain`` the flagged rows also get their top
-    feature contributions.
+    feature contributions.  ``detector`` is the folder of a saved detector; without
+    it, the one trained on the same data is used.
     """
-    det = load_detector(spark, detector_path(spark, data_dir))
+    det = chosen_detector(spark, data_dir, detector)
     clean = inputs.clean_flows(spark, data_dir)
-    scored = score_rows(spark, clean, det.scaler, det.classes, det.classifier, det.forest, det.threshold)
-    benign_pos = det.classes.index(BENIGN) + 1 if BENIGN in det.classes else None
-    p_benign = F.try_element_at(F.col("probs"), F.lit(benign_pos)) if benign_pos else F.lit(0.0)
-    action, _value = best_action(F.lit(1.0) - p_benign)
-    scored = scored.withColumn("action", action)
-    scored = scored.withColumn("alert_level", alert_level("predicted_class", "anomalous", "action"))
+    threshold = deployed_threshold(spark, data_dir, det)
+    scored = with_response(score_rows(spark, clean, det.scaler, det.classes, det.classifier, det.forest, threshold), det.classes)
     names = F.array(*[F.lit(c) for c in det.classes])
     class_probs = F.map_from_arrays(names, F.transform("probs", lambda p: F.bround(p, 4)))
     scored = scored.withColumn("class_probs", class_probs)
-    out = scored.select(
+    out = [
         "record_id", "source_file", "line_no", "host_id", "ts", "probs", "class_probs",
         "predicted_class", "confidence", "anomaly_score", "anomalous", "action", "alert_level",
-    )
+    ]
     if explain:
-        from tidewatch.operators.explain import explain_flagged
-
-        out = explain_flagged(spark, scored.select(*out.columns, *FEATURES), det).select(
-            *out.columns, "top_features", "verdict"
-        )
-    return out
+        return with_explanations(spark, scored, det).select(*out, "top_features", "verdict")
+    return scored.select(*out)
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,9 +308,9 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_classifier(spark: SparkSession, data_dir: str, detector: str | None = None) -> DataFrame:
     """The saved tier-1 model applied to every clean flow."""
-    det = load_detector(spark, detector_path(spark, data_dir))
+    det = chosen_detector(spark, data_dir, detector)
     clean = inputs.clean_flows(spark, data_dir)
     scaled = scaler.apply_scaler(clean, det.scaler, FEATURES, "scaled")
     return clf.score_classifier(det.classifier, scaled, det.classes).select(
@@ -294,9 +328,9 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return iforest.score_isolation_forest(spark, det.forest, x, "record_id", "x")
 
 
-def score_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_isolation_forest(spark: SparkSession, data_dir: str, detector: str | None = None) -> DataFrame:
     """The saved forest applied to every clean flow."""
-    det = load_detector(spark, detector_path(spark, data_dir))
+    det = chosen_detector(spark, data_dir, detector)
     clean = inputs.clean_flows(spark, data_dir)
     x = scaler.apply_scaler(clean.select("record_id", *ANOMALY_FEATURES), det.scaler, ANOMALY_FEATURES, "x")
     return iforest.score_isolation_forest(spark, det.forest, x, "record_id", "x")
@@ -306,7 +340,7 @@ def save_load_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every artifact, load it back and score the boosted test rows with the loaded detector."""
     det = load_detector(spark, detector_path(spark, data_dir))
     test = spark.read.parquet(f"{det.path}/split").filter(F.col("split") == "test")
-    scored = score_rows(spark, test, det.scaler, det.classes, det.classifier, det.forest, det.threshold)
+    scored = score_rows(spark, test, det.scaler, det.classes, det.classifier, det.forest, deployed_threshold(spark, data_dir, det))
     return scored.select("record_id", "label", "predicted_class", "confidence", "anomaly_score", "anomalous")
 
 

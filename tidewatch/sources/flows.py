@@ -1,25 +1,30 @@
 """Reading the raw flow export (CSV files as written by the flow meter).
 
-Headers arrive with padding and in the meter's spelling ('Flow Bytes/s',
-'Fwd Header Length' twice, natively underscored 'Init_Win_bytes_forward').
-Columns are renamed to the canonical lower-snake names by one rule — the same
-rule that aligns request bodies — with a repeated name getting a '_1' suffix,
-then cast to the declared types ('Infinity'/'NaN' texts parse as doubles).
-Every row is tagged with its file and its line number; the line number is the
-file order the chronological split relies on.
+Every file has its own header: column order and spelling may differ from file to
+file ('Flow Bytes/s', 'Fwd Header Length' twice, natively underscored
+'Init_Win_bytes_forward').  Names are brought to the canonical lower-snake form by one
+rule, a repeated name getting a '_1' suffix, and values are found by name.
+
+A quoted value may hold commas, quotes and line breaks, so a line break ends a row only
+where the quotes before it pair up.  Files are read in splits by many tasks; each split
+counts its quotes, and the sums over earlier splits tell where its first row begins.
+Rows are numbered by their place in the file, the header being row 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.ranking import rank_within
+from tidewatch.functions.shipping import ship_with_tasks
 from tidewatch.schema import FEATURES, FLOW_RECORDS_SCHEMA
+from tidewatch.session import new_run_dir
 from tidewatch.sources.tables import SourceError
 
+ship_with_tasks(__name__)
 
 def canonical_name(name: str) -> str:
     """Canonical spelling of one export header (trim, lower, '/s' → '_per_s', '/bulk' → '_per_bulk', '/', '.', ' ' → '_')."""
@@ -41,56 +46,106 @@ def canonical_columns(names: Sequence[str]) -> list[str]:
     return out
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        raise SourceError(f"no CSV data under {path}")
-    return [h for h in first[0][0].split(",")]
+def _layout(header: Sequence[str]) -> list[int | None]:
+    """Where each feature and, last, the label stand in a file with this header (from 1), if they do."""
+    names = canonical_columns(header)
+    return [names.index(c) + 1 if c in names else None for c in [*FEATURES, "label"]]
 
 
-def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The flow export under ``path`` (CSV with header) in the flow_records layout.
+# A quoted value or one without commas, and the comma after it.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+def _fields(record: Column) -> Column:
+    """The values of a CSV row as text."""
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), F.lit(1))
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))
+
+
+def export_rows(spark: SparkSession, path: str) -> DataFrame:
+    """(source_file, line_no, record) for every row of the CSV files under ``path``, headers included.
 
-    Values are read as text, kept untrimmed (label padding stays visible to the
-    source checks) and cast to the declared types (never inferred); malformed
-    lines are dropped.  ``record_id`` is assigned from (file, line).
-    All files of one read share the header layout of the first file.
+    Folders named ``source_file=<name>`` name their files; else the file name does.  Blank lines
+    are no rows.  A quote that is never closed takes the rest of its file into one row.
     """
     try:
-        files = spark.read.text(path).inputFiles()
-    except Exception as exc:
+        text = spark.read.option("lineSep", "\n").text(path)
+        files = text.inputFiles()
+    except AnalysisException as exc:
         raise SourceError(f"flow export not found at {path}") from exc
     if not files:
         raise SourceError(f"flow export at {path} holds no file")
-    names = canonical_columns(_header(spark, path))
-    text_schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "DROPMALFORMED")
-        .schema(text_schema)
-        .csv(path)
-        .select("*", F.col("_metadata.file_name").alias("source_file"),
-                F.col("_metadata.file_block_start").alias("_block"))
-        .withColumn("_seq", F.monotonically_increasing_id())
+    source = F.col("source_file").cast("string") if "source_file" in text.columns else F.col("_metadata.file_name")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = text.select(
+        source.alias("source_file"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("seq"), "value", quotes.alias("quotes"),
     )
-    renamed = raw.select(
-        *[F.col(f"c{i}").alias(n) for i, n in enumerate(names)], "source_file", "_block", "_seq"
+    # Inside a split, which one task has read, so its size is bounded: quotes before each line, and the rows
+    # that begin up to it if the split begins outside (0) or inside (1) a quoted value.
+    order = Window.partitionBy("file", "split").orderBy("seq")
+    filled = ~F.col("value").rlike(r"^\s*$")
+    lines = lines.withColumn("before", F.sum("quotes").over(order) - F.col("quotes"))
+    starts = [F.count_if(filled & (F.col("before") % 2 == side)).over(order) for side in (0, 1)]
+    lines = lines.withColumns({"starts_0": starts[0], "starts_1": starts[1]})
+    stored = new_run_dir(spark, "export-lines")
+    lines.write.parquet(stored)
+    lines = spark.read.parquet(stored)
+
+    # One row for each split: its state at the beginning follows from the earlier ones of its file.
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("file", "split").agg(F.sum("quotes").alias("q"), F.max("starts_0").alias("n_0"), F.max("starts_1").alias("n_1"))
+        .withColumn("open", F.coalesce(F.sum("q").over(earlier), F.lit(0)) % 2)
+        .withColumn("rows", F.coalesce(F.sum(F.when(F.col("open") == 0, F.col("n_0")).otherwise(F.col("n_1"))).over(earlier), F.lit(0)))
+        .select("file", "split", "open", "rows")
     )
-    # Rows keep their order inside a file block, and blocks are ordered by their start offset.
-    lines = rank_within(renamed, ["source_file"], ["_block", "_seq"], "_line")
-    types = {f.name: f.dataType for f in FLOW_RECORDS_SCHEMA.fields}
-    present = set(names)
-    out = lines.select(
-        F.xxhash64("source_file", "_line").alias("record_id"),
-        "source_file",
-        (F.col("_line") + F.lit(1)).alias("line_no"),
-        *[
-            (F.col(f).try_cast("double").try_cast(types[f]) if f in present else F.lit(None).cast(types[f])).alias(f)
-            for f in FEATURES
-        ],
-        (F.col("label") if "label" in present else F.lit(None).cast("string")).alias("label"),
+    inside = (F.col("before") + F.col("open")) % 2 == 1
+    line_no = F.col("rows") + F.when(F.col("open") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
+    placed = lines.join(splits, ["file", "split"]).select(
+        "source_file", "file", "split", "seq", "value", line_no.alias("line_no"), (inside | (F.col("quotes") % 2 == 1)).alias("in_part"), inside.alias("inside")
+    ).where(F.col("inside") | filled)
+    parts = F.array_sort(F.collect_list(F.struct("split", "seq", "value")))
+    joined = placed.where("in_part").groupBy("source_file", "file", "line_no").agg(
+        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record")
     )
-    return out
+    whole = placed.where("NOT in_part").select("source_file", "file", "line_no", F.col("value").alias("record"))
+    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r$", ""))
+
+
+def parse_export(spark: SparkSession, path: str) -> DataFrame:
+    """Every data row under ``path``: source_file, line_no, record, malformed, and values as text in the order of FEATURES and label.
+
+    A row is malformed if it has not as many fields as its file's header; its values are null then.
+    """
+    rows = export_rows(spark, path)
+    layout = F.udf(_layout, "array<int>", useArrow=False)
+    headers = rows.where("line_no = 1").select("file", _fields(F.col("record")).alias("names")).select(
+        "file", F.size("names").alias("width"), layout("names").alias("places")
+    )
+    split = rows.where("line_no > 1").withColumn("fields", _fields(F.col("record"))).join(headers, "file")
+    malformed = F.size("fields") != F.col("width")
+    values = F.transform("places", lambda p: F.nullif(F.try_element_at("fields", p), F.lit("")))
+    return split.select("source_file", "line_no", "record", malformed.alias("malformed"), F.when(~malformed, values).alias("values"))
+
+
+def typed_columns(values: str = "values") -> list[Column]:
+    """The features in their declared types and the label, from the values that :func:`parse_export` gives."""
+    types = {f.name: f.dataType for f in FLOW_RECORDS_SCHEMA.fields}
+    text = lambda i: F.get(F.col(values), F.lit(i))
+    numbers = [F.coalesce(text(i).try_cast(types[f]), text(i).try_cast("double").try_cast(types[f])).alias(f) for i, f in enumerate(FEATURES)]
+    return [*numbers, text(len(FEATURES)).alias("label")]
+
+
+def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed rows of the flow export under ``path`` in the flow_records layout.
+
+    Labels keep their padding, which the source checks report, and rows their true line numbers;
+    ``record_id`` is assigned from (file, line).  :func:`parse_export` has the malformed rows.
+    """
+    rows = parse_export(spark, path).where("NOT malformed")
+    return rows.select(F.xxhash64("source_file", "line_no").alias("record_id"), "source_file", "line_no", *typed_columns())
 
 
 def shuffle_rows(df: DataFrame, seed: int, id_col: str = "record_id") -> DataFrame:

@@ -28,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has the table ``name``; other storage errors are raised."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:

@@ -48,37 +48,31 @@ def validated_sink(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files: int = 1) -> DataFrame:
-    """Score valid requests with the trained detector and append them as detection records.
+                          max_files: int = 1, detector: str | None = None) -> DataFrame:
+    """Score valid requests with a trained detector and the deployed settings, and append them as detection records.
 
     Each micro-batch runs the batch scorer (scaler, classifier, forest,
-    expected-reward action, alert level) on its valid requests; the trained
-    artifacts are read from storage once, before the stream starts.
+    expected-reward action, alert level) on its valid requests; flagged ones whose
+    body does not decline it get their top features and a verdict.  The detector
+    (the folder ``detector``, or one trained on the same data) is read from storage
+    once, before the stream starts.
     """
-    from tidewatch.functions.expressions import alert_level, best_action
-    from tidewatch.plans.training import detector_path, load_detector, score_rows
-    from tidewatch.schema import BENIGN, FEATURES
+    from tidewatch.plans import training
+    from tidewatch.schema import FEATURES
 
     out = out_dir or new_run_dir(spark, "stream_scoring")
-    det = load_detector(spark, detector_path(spark, data_dir))
-    benign_pos = det.classes.index(BENIGN) + 1 if BENIGN in det.classes else None
+    det = training.chosen_detector(spark, data_dir, detector)
+    threshold = training.deployed_threshold(spark, data_dir, det)
 
     def prepare(batch: DataFrame, _batch_id: int) -> DataFrame:
         ok = parse_requests(batch).filter(F.col("status") == "ok")
-        rows = ok.select(
-            F.col("request_id").alias("record_id"), "received_at",
-            *[F.col("features")[f].alias(f) for f in FEATURES],
-        )
-        scored = score_rows(spark, rows, det.scaler, det.classes, det.classifier, det.forest, det.threshold)
-        p_benign = F.try_element_at(F.col("probs"), F.lit(benign_pos)) if benign_pos else F.lit(0.0)
-        action, _v = best_action(F.lit(1.0) - p_benign)
-        scored = scored.withColumn("action", action)
-        return scored.select(
-            F.col("record_id").alias("request_id"),
-            F.col("received_at").alias("logged_at"),
+        rows = ok.select("request_id", "received_at", "include_shap", *[F.col("features")[f].alias(f) for f in FEATURES])
+        scored = training.score_rows(spark, rows, det.scaler, det.classes, det.classifier, det.forest, threshold)
+        told = training.with_explanations(spark, training.with_response(scored, det.classes), det, F.col("include_shap"))
+        return told.select(
+            "request_id", F.col("received_at").alias("logged_at"),
             F.map_from_arrays(F.array(*[F.lit(c) for c in det.classes]), F.col("probs")).alias("class_probs"),
-            "predicted_class", "confidence", "anomaly_score", "anomalous", "action",
-            alert_level("predicted_class", "anomalous", "action").alias("alert_level"),
+            "predicted_class", "confidence", "anomaly_score", "anomalous", "action", "alert_level", "top_features", "verdict",
         )
 
     run_available(first_copies_stream(spark, data_dir, max_files), batch_folder_writer(f"{out}/detections", prepare),
