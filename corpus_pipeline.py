@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, data_dir) and returns what the next one works on;
 between stages the rows are written to the shared working folder and read again.
+
+Documents need the columns doc_id and text and may have any others, which all stages but
+the last one keep as they are (n_chars is renewed when a text gets shorter).  Null and empty
+texts stay, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,34 +17,49 @@ from tidewatch.llm.decontamination import find_items
 from tidewatch.llm.line_dedup import drop_repeated_lines
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.similarity_join import similar_documents
-from tidewatch.llm.tables import corpus_table, saved
+from tidewatch.llm.tables import corpus_table, if_small, saved
 from tidewatch.llm.toxicity import THRESHOLD, score_toxicity
 
 NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """doc_id and text beside the whole row, so that columns which a stage adds never meet those of ``docs``."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
-    scored = score_toxicity(docs, corpus_table(spark, data_dir, "labels"))
-    return scored.where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    scored = score_toxicity(packed_rows(docs), corpus_table(spark, data_dir, "labels"))
+    return scored.where(F.col("toxicity") < THRESHOLD).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id all stay."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat both doc_id and text, one stays.  Rows without an id all stay.
+    """
     groups = similar_documents(docs.where("doc_id IS NOT NULL"), NEAR_WORDS, NEAR_PERCENT)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = packed_rows(docs).join(copies, "doc_id", "left_anti")
+    # Only ids that repeat are compared by their texts; the others never move.
+    again = if_small(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    once = kept.join(again, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.first("document").alias("document"))
+    return kept.join(again, "doc_id", "left_anti").unionByName(once).select("document.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has, and with their new lengths."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    """Documents without lines and sentences that an earlier one has, and with their new lengths."""
+    renewed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    kept = drop_repeated_lines(packed_rows(docs))
+    return kept.select(*[renewed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     found = find_items(docs, corpus_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("found_in")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left_anti").select(*docs.columns)
+    rows = packed_rows(docs)
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left_anti").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
