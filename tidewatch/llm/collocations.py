@@ -34,7 +34,10 @@ SUPPORT, LONGEST, TOP = 100, 5, 2000
 NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
 # Words that are mined together.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 5_000_000
+# What shards may leave unnamed together, as a share of the support.  Less of it rules out more candidates, but shards name more phrases.
+UNNAMED_SHARE = 0.5
+HASHED_AT_ONCE = 1 << 18
 ROWS_AT_ONCE = 50_000
 
 _PLACES = mix(np.arange(1, LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
@@ -88,7 +91,7 @@ def shards(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[tuple
                 own[some] = True
                 mine, part = own[owner], shard[lang]
                 part.hashes.append(hashes[mine])
-                part.pieces.append(piece[mine])
+                part.pieces.append(piece[mine].astype(np.int32))
                 if with_text:
                     part.spans.append((np.stack([starts[mine], ends[mine]]) + held).astype(np.uint32))
                 part.size += int(sizes[some].sum())
@@ -99,7 +102,7 @@ def shards(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[tuple
             words, held = words + len(starts), held + len(data)
             if words >= SHARD_WORDS:
                 yield shard, text
-                shard, text, words, held = defaultdict(Words), [], 0, 0
+                shard, text, words, pieces, held = defaultdict(Words), [], 0, 0, 0
     if shard:
         yield shard, text
 
@@ -110,10 +113,14 @@ def salt(lang: str) -> np.uint64:
 
 def phrase_hashes(words: np.ndarray, at: np.ndarray, length: int, salted: np.uint64) -> np.ndarray:
     """Hashes of the phrases of ``length`` words that start at the given words."""
-    total = np.full(len(at), salted + np.uint64(length), np.uint64)
-    for i in range(length):
-        total += words[at + i] * _PLACES[i]
-    return mix(total)
+    out = np.empty(len(at), np.uint64)
+    for start in range(0, len(at), HASHED_AT_ONCE):
+        some = at[start : start + HASHED_AT_ONCE]
+        total = np.full(len(some), salted + np.uint64(length), np.uint64)
+        for i in range(length):
+            total += words[some + i] * _PLACES[i]
+        out[start : start + HASHED_AT_ONCE] = mix(total)
+    return out
 
 
 def longer(at: np.ndarray, length: int, pieces: np.ndarray) -> np.ndarray:
@@ -158,7 +165,7 @@ def locally_frequent(documents: DataFrame, support: int) -> DataFrame:
         for shard, _ in shards(batches, with_text=False):
             for lang, part in shard.items():
                 salted = salt(lang)
-                unnamed = max(1, -(-support * part.size // max(part.whole, 1))) - 1
+                unnamed = int(UNNAMED_SHARE * support * part.size / max(part.whole, 1))
                 rest = pa.array([None], pa.int64()), np.array([unnamed])
                 named = ((pa.array(h.view(np.int64)), n - unnamed) for h, n in mine(part, salted, unnamed + 1))
                 for hashes, above in chain([rest], named):
