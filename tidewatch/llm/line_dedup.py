@@ -160,7 +160,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     document is cut there too.  Rows that repeat both doc_id and text count as one document and
     are all treated alike.
     """
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("version"))
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+    rows = documents.select(others.alias("row"), "doc_id", "text", F.xxhash64("text").alias("version"))
     # Most runs occur once.  Their hashes alone show which don't, and only these go on with their places.
     repeated = unit_runs(rows, min_words).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     units = saved(unit_runs(rows, min_words, marked(repeated)), "unit-digests")
