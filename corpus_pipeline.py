@@ -24,14 +24,19 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def packed_rows(docs: DataFrame) -> DataFrame:
-    """doc_id and text beside the whole row, so that columns which a stage adds never meet those of ``docs``."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """doc_id, text and all columns but the text as one, so that those which a stage adds never meet them."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from packed ``rows``."""
+    return rows.select(*["text" if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     scored = score_toxicity(packed_rows(docs), corpus_table(spark, data_dir, "labels"))
-    return scored.where(F.col("toxicity") < THRESHOLD).select("document.*")
+    return unpacked(scored.where(F.col("toxicity") < THRESHOLD), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,21 +50,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     # Only ids that repeat are compared by their texts; the others never move.
     again = if_small(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
     once = kept.join(again, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.first("document").alias("document"))
-    return kept.join(again, "doc_id", "left_anti").unionByName(once).select("document.*")
+    return unpacked(kept.join(again, "doc_id", "left_anti").unionByName(once), docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines and sentences that an earlier one has, and with their new lengths."""
-    renewed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
-    kept = drop_repeated_lines(packed_rows(docs))
-    return kept.select(*[renewed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+    kept = unpacked(drop_repeated_lines(packed_rows(docs)), docs)
+    return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     found = find_items(docs, corpus_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("found_in")).distinct()
-    rows = packed_rows(docs)
-    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left_anti").select("document.*")
+    return unpacked(packed_rows(docs).join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
