@@ -113,6 +113,8 @@ def unit_runs(documents: DataFrame, min_words: int, marks: np.ndarray | None = N
                     part.column("doc_id").take(rows), part.column("version").take(rows),
                     pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
                 ], ["doc_id", "version", "number", "last", "hash", "rest"])
+            # The worker lives on, and its memory would be missing in the joins that follow.
+            pa.default_memory_pool().release_unused()
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     columns = "hash bigint" if marks is None else f"doc_id {doc_id}, version bigint, number int, last int, hash bigint, rest bigint"
@@ -140,11 +142,18 @@ def without_units(text: str, units: list[str], drop: set[int]) -> tuple[str, lis
 
 
 @F.pandas_udf(_CUT)
-def cut_units(texts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-    """Each text without the units of the given numbers, and the character spans these had; null where nothing is cut."""
+def cut_units(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    """Each text without the given runs of units, and the character spans these had; null where nothing is cut.
+
+    A run is its first unit times 2 ** 32 plus its last one.
+    """
     kept, spans = [], []
-    for text, drop in zip(texts, numbers):
-        rest, gone = (None, []) if text is None else without_units(text, units_of(pa.array([text]))[0].as_py(), set(drop))
+    for text, dropped in zip(texts, runs):
+        if text is None:
+            rest, gone = None, []
+        else:
+            drop = {number for run in dropped for number in range(int(run) >> 32, (int(run) & 0xFFFFFFFF) + 1)}
+            rest, gone = without_units(text, units_of(pa.array([text]))[0].as_py(), drop)
         kept.append(rest)
         spans.append(gone)
     return pd.DataFrame({"text": kept, "spans": spans})
@@ -175,12 +184,12 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     start = F.when(inside, F.greatest("number", F.col("first.last") + 1)).otherwise(F.col("number"))
     cut = (
         units.join(first, ["hash", "rest"]).where(~place.eqNullSafe(F.col("first")))
-        .select(F.col("doc_id").alias("id"), F.col("version").alias("of"), F.explode(F.sequence(start, "last")).alias("number"))
-        .groupBy("id", "of").agg(F.collect_set("number").alias("numbers"))
+        .select(F.col("doc_id").alias("id"), F.col("version").alias("of"), (F.shiftleft(start.cast("bigint"), 32) + F.col("last")).alias("run"))
+        .groupBy("id", "of").agg(F.collect_set("run").alias("runs"))
     )
     joined = rows.join(cut, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
-    done = joined.withColumn("cut", cut_units(F.when(F.col("numbers").isNotNull(), F.col("text")), "numbers"))
-    text = F.when(F.col("numbers").isNotNull(), F.col("cut.text")).otherwise(F.col("text"))
+    done = joined.withColumn("cut", cut_units(F.when(F.col("runs").isNotNull(), F.col("text")), "runs"))
+    text = F.when(F.col("runs").isNotNull(), F.col("cut.text")).otherwise(F.col("text"))
     return done.select(
         *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns if c != "removed_spans"],
         F.coalesce("cut.spans", F.array()).alias("removed_spans"),
