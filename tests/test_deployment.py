@@ -77,3 +77,17 @@ def test_repeated_flows_may_differ_in_key_and_time(spark, scratch_dir):
     other = rows.withColumn("flow_bytes_per_s", F.lit(None).cast("double"))
     rows.union(again).union(other).union(rows.withColumn("host_id", F.lit(-5).cast("long"))).write.parquet(f"{scratch_dir}/flow_records.parquet")
     assert flows.check_flow_source(spark, scratch_dir).first()["repeated_rows"] == 1
+
+
+def test_stream_scores_and_explains_on_demand(spark, trained):
+    """Every valid request is scored by the saved detector; only flagged ones that don't decline it get a verdict."""
+    from tidewatch.plans.requests import score_requests
+    from tidewatch.streaming.requests import stream_score_requests
+
+    folder = data_dir("sf0.001")
+    valid = {r["request_id"]: r["include_shap"] for r in score_requests(spark, folder).where("status = 'ok'").collect()}
+    rows = stream_score_requests(spark, folder, detector=trained).collect()
+    assert sorted(r["request_id"] for r in rows) == sorted(valid)
+    for r in rows:
+        flagged = r["predicted_class"] != "BENIGN" or r["anomalous"]
+        assert (r["verdict"] is not None) == (flagged and valid[r["request_id"]])
