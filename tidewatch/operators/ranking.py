@@ -148,6 +148,31 @@ def max_before(
     return out.withColumn(out_col, F.greatest("_local_max", "_carry")).drop("_pid", "_loc", "_local_max", "_carry")
 
 
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the rows of the same key group up to and including this one.
+
+    As in :func:`max_before`, each range partition sums its own rows and the sums of
+    earlier partitions are added, so a large group spreads over many tasks.
+    """
+    ranged = _ranged(df, keys, order, num_partitions)
+    local = ranged.withColumn(
+        "_local_sum",
+        F.sum(value).over(Window.partitionBy("_pid", *keys).orderBy("_loc").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    by_key = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = ranged.groupBy("_pid", *keys).agg(F.sum(value).alias("_part_sum"))
+    stats = stats.withColumn("_carry", F.coalesce(F.sum("_part_sum").over(by_key), F.lit(0))).drop("_part_sum")
+    out = _join_null_safe(local, stats, ["_pid", *keys])
+    return out.withColumn(out_col, F.col("_local_sum") + F.col("_carry")).drop("_pid", "_loc", "_local_sum", "_carry")
+
+
 def with_bounded_windows(
     ranked: DataFrame,
     keys: Sequence[str],

@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.plans import deployment, detections, evaluation, explanations, flows, requests, training, tuning
+from tidewatch.plans import deployment, detections, drift, evaluation, explanations, flows, requests, training, tuning
 from tidewatch.streaming import detections as stream_detections
 from tidewatch.streaming import late
 from tidewatch.streaming import requests as stream_requests
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [flows, detections, evaluation, training, requests, tuning, explanations, deployment]
+_MODULES = [flows, detections, evaluation, training, requests, tuning, explanations, deployment, drift]
 
 JOB_NAMES: list[str] = [
     # raw flow export
@@ -38,7 +38,7 @@ JOB_NAMES: list[str] = [
     # training and scoring
     "fit_scaler", "apply_scaler", "assert_real_scaler", "fit_classifier", "score_classifier",
     "fit_isolation_forest", "score_isolation_forest", "save_load_detector", "check_detector", "score_flows",
-    "train_detector", "challenge_detector", "score_requests",
+    "train_detector", "challenge_detector", "feature_drift", "score_requests",
     # tuning and explanations
     "candidate_thresholds", "approx_candidate_thresholds", "sweep_threshold", "fit_policy_table",
     "fit_policy_table_apply", "compare_policies",

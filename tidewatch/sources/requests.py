@@ -11,6 +11,8 @@ built-in JSON and higher-order functions: no Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def normalise_name(name: Column) -> Column:
     return F.regexp_replace(n, r"[/. ]", "_")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it.
+
+    An array's only element is bound to a variable; a plain column may be computed
+    anew wherever it is named, inside loops over arrays too.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def first_copy(requests: DataFrame) -> DataFrame:
     """One row per request_id: its earliest received_at (retries share the body)."""
     return requests.groupBy("request_id").agg(
@@ -74,17 +85,22 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("_e", entries)
     known = F.array(*[F.lit(f) for f in FEATURES])
     # Last spelling wins: keep an entry only where its key does not occur again later.
-    newest_first = F.reverse(F.col("_e"))
-    keys_newest_first = F.transform(newest_first, lambda e: e["k"])
-    unique = F.filter(newest_first, lambda e, i: F.array_position(keys_newest_first, e["k"]) == i + 1)
-    parsed = parsed.withColumn("_u", F.map_from_entries(unique))
 
-    def value_of(feature: Column) -> Column:
-        v = F.try_element_at(F.col("_u"), feature)
-        return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0)).otherwise(v)
+    def last_of_each(newest_first: Column) -> Column:
+        def kept(keys: Column) -> Column:
+            return F.map_from_entries(F.filter(newest_first, lambda e, i: F.array_position(keys, e["k"]) == i + 1))
+
+        return _bound(F.transform(newest_first, lambda e: e["k"]), kept)
+
+    def values(given: Column) -> Column:
+        def value_of(feature: Column) -> Column:
+            v = F.try_element_at(given, feature)
+            return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0)).otherwise(v)
+
+        return F.transform(known, value_of)
 
     ok = F.col("reason").isNull()
-    features = F.map_from_arrays(known, F.transform(known, value_of))
+    features = F.map_from_arrays(known, _bound(_bound(F.reverse("_e"), last_of_each), values))
     return parsed.select(
         "request_id",
         "received_at",
