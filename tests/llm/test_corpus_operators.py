@@ -22,7 +22,7 @@ from tidewatch.llm.line_dedup import drop_repeated_lines
 from tidewatch.llm.repeated_strings import remove_repeats
 from tidewatch.llm.sharding import assign_shards, ring_owners
 from tidewatch.llm.similarity_join import similar_documents
-from tidewatch.llm.url_filter import judge_pages
+from tidewatch.llm.url_filter import judge_pages, spread
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row string"
 
@@ -172,11 +172,21 @@ def test_items_inside_documents(spark, documents, nothing):
     items.append((6, " ".join(["other"] + most)))
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in find_items(documents, items).collect()}
-    assert found == {(14, 1)} | {(d, i) for d in range(9, 13) for i in (2, 6)}
+    assert found == {(14, 1), (6, 5), (7, 5), (8, 5)} | {(d, i) for d in range(9, 13) for i in (2, 6)}
     assert find_items(nothing, items).count() == 0
     assert find_items(documents, items.where("false")).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # made-up questions and documents
+    texts = ["He asked: who wrote Hamlet? Nobody knew.", "Hamlet wrote who", "问题是中国的首都是哪里呢", "首都 北京", None, "", "?!"]
+    questions = ["Who wrote Hamlet?", "中国的首都是哪里", "", None, "...", "北京"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["containment"]) for r in find_items(documents, items).collect()}
+    assert found == {(0, 0, 1.0), (2, 1, 1.0), (3, 5, 1.0)}
+
+
 def test_shards_are_even_and_move_little(documents, nothing):
     rows = assign_shards(documents.select("doc_id", "text"), "doc_id", 5).collect()
     assert len(rows) == len(odd_rows())
@@ -310,3 +320,12 @@ def test_repeated_passages_inside_lines(spark):
         for span in found[i]["removed_spans"]:
             rest, at = rest + text[at : span["start"]], span["end"]
         assert (rest + text[at:]).split() == found[i]["text"].split()
+
+
+def test_trust_reaches_hosts_far_from_any_seed(spark):
+    chain = [("trust", f"h{i}", f"h{i + 1}", 1.0) for i in range(12)] + [("trust", "h12", "h0", 1.0)]
+    links = spark.createDataFrame(chain, "kind string, src string, dst string, share double")
+    seeds = spark.createDataFrame([("h0", "trust", 1.0)], "host string, kind string, score double")
+    scores = {h: s for h, s in spread(seeds, links).groupBy("host").agg({"score": "sum"}).collect()}
+    for i in range(13):  # the closed form of a walk around a ring
+        assert scores[f"h{i}"] == pytest.approx(0.15 * 0.85**i / (1 - 0.85**13), abs=1e-4)

@@ -22,7 +22,8 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 DAMPING = 0.85
-STEPS = 8
+# The walks end when less than this share of all trust and distrust is still on its way.
+TOLERANCE = 1e-4
 # Host names in a page's links and text: labels with dots, closed by a top-level domain.
 HOST_NAME = r"(?i)((?:[a-z0-9](?:[a-z0-9-]*[a-z0-9])?\.)+[a-z]{2,24})(?![a-z0-9.-])"
 
@@ -70,22 +71,24 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counted.join(out, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """Trust and distrust of hosts after ``steps`` steps from ``seeds`` (host, kind, score).
+def spread(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """Trust and distrust that reach each host from ``seeds`` (host, kind, score), as rows to be summed.
 
-    ``links`` has (kind, src, dst, share), so both walks advance in the same join.
+    ``links`` has (kind, src, dst, share), so both walks advance in the same join.  Each step
+    passes on only what arrived in the last one, so what is under way shrinks by the damping at
+    least, and the steps end by themselves once it is below ``tolerance``.
     """
-    start = seeds.select("host", "kind", (F.col("score") * (1 - damping)).alias("score"))
-    ranks = start
-    for _ in range(steps):
+    moving = seeds.select("host", "kind", (F.col("score") * (1 - damping)).alias("score"))
+    arrived = moving
+    while True:
         passed = (
-            ranks.withColumnRenamed("host", "src").join(links, ["kind", "src"])
+            moving.withColumnRenamed("host", "src").join(links, ["kind", "src"])
             .select(F.col("dst").alias("host"), "kind", (F.col("score") * F.col("share") * damping).alias("score"))
         )
-        ranks = saved(
-            passed.unionByName(start).groupBy("host", "kind").agg(F.sum("score").alias("score")), "host-ranks"
-        )
-    return ranks
+        moving = saved(passed.groupBy("host", "kind").agg(F.sum("score").alias("score")), "host-ranks")
+        arrived = arrived.unionByName(moving)
+        if (moving.agg(F.sum("score")).first()[0] or 0.0) < tolerance * (1 - damping):
+            return arrived
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
