@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import duck
 from tests.conftest import data_dir
-from tidewatch.operators.drift import count_values, feature_drift
+from tidewatch.operators.drift import count_values, feature_drift, named_values
 from tidewatch.operators.ranking import running_total
 from tidewatch.plans import drift
 from tidewatch.plans.reference_sql import SPLIT_CTE
@@ -47,11 +47,12 @@ def test_constant_moved_and_missing_features(spark):
     train = spark.createDataFrame([(5.0, float(i), None) for i in range(100)], "a double, b double, c double")
     live = spark.createDataFrame([(5.0, 1000.0 + i, 1.0) for i in range(20)], "a double, b double, c double")
     names = ["a", "b", "c"]
-    rows = {r["feature"]: r for r in feature_drift(count_values(train, names), count_values(live, names), names).collect()}
+    sides = [count_values(named_values(side, names)) for side in (train, live)]
+    rows = {r["feature"]: r for r in feature_drift(*sides, names).collect()}
     assert rows["a"]["psi"] == 0 and not rows["a"]["drifted"]
     assert rows["b"]["drifted"] and rows["b"]["live_mean"] == 1009.5
     assert rows["c"]["train_mean"] is None and rows["c"]["live_mean"] == 1.0
-    none = count_values(train.limit(0), names)
+    none = count_values(named_values(train.limit(0), names))
     assert [(r["train_mean"], r["psi"]) for r in feature_drift(none, none, names).collect()] == [(None, 0.0)] * 3
 
 

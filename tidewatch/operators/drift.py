@@ -20,12 +20,15 @@ LEAST_SHARE = 0.0001
 DRIFTED_PSI = 0.2
 
 
-def count_values(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """``feature``, ``value`` and ``n``, the number of ``rows`` with that value; null and NaN are left out."""
-    values = rows.select(F.posexplode(F.array(*[col_ref(f).cast("double") for f in features])).alias("pos", "value"))
-    counted = values.where("value IS NOT NULL AND NOT isnan(value)").groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
-    names = F.array(*[F.lit(f) for f in features])
-    return counted.select(F.element_at(names, F.col("pos") + 1).alias("feature"), "value", "n")
+def named_values(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One (feature, value) pair for each feature column of each row."""
+    pairs = [F.struct(F.lit(f).alias("feature"), col_ref(f).cast("double").alias("value")) for f in features]
+    return rows.select(F.inline(F.array(*pairs)))
+
+
+def count_values(pairs: DataFrame) -> DataFrame:
+    """``feature``, ``value`` and ``n``, how often the pair occurs in ``pairs``; null and NaN values are left out."""
+    return pairs.where("value IS NOT NULL AND NOT isnan(value)").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def cut_points(counted: DataFrame, parts: int = 10) -> DataFrame:
@@ -35,10 +38,12 @@ def cut_points(counted: DataFrame, parts: int = 10) -> DataFrame:
     exceed; equal ones count once.  Returns feature, rows, mean and cuts, an ascending array
     of (value, up_to) with the number of rows up to that value.
     """
-    totals = counted.groupBy("feature").agg(
+    # The running totals start from stored rows, so taking the sums from them costs no second count.
+    reached = running_total(counted, ["feature"], ["value"], "n", "up_to")
+    totals = reached.groupBy("feature").agg(
         F.sum("n").alias("rows"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")
     )
-    reached = running_total(counted, ["feature"], ["value"], "n", "up_to").join(F.broadcast(totals), "feature")
+    reached = reached.join(F.broadcast(totals), "feature")
     reached = reached.withColumn("after", F.expr(f"least({parts - 1}, up_to * {parts} div rows)"))
     reached = reached.withColumn("before", F.expr(f"least({parts - 1}, (up_to - n) * {parts} div rows)"))
     cuts = reached.where("after > before").groupBy("feature").agg(F.sort_array(F.collect_list(F.struct("value", "up_to"))).alias("cuts"))
