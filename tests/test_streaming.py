@@ -177,3 +177,14 @@ def test_rows_of_a_failed_attempt_do_not_count(spark, scratch_dir):
     spark.range(5).write.parquet(failed)
     os.remove(f"{failed}/_SUCCESS")
     assert read_batches(spark, sink).count() == 5
+
+
+@pytest.mark.parametrize("job, sink", [
+    (sd.stream_minute_counts, "counts"),
+])
+def test_small_files_share_a_micro_batch(spark, staged, scratch_dir, job, sink):
+    src, dst = staged
+    for table in ("detection_log", "packet_requests"):
+        _split_table(src, dst, table, 3)
+    job(spark, dst, f"{scratch_dir}/out")
+    assert os.listdir(f"{scratch_dir}/out/{sink}") == ["batch_id=0"]
