@@ -181,6 +181,7 @@ def test_rows_of_a_failed_attempt_do_not_count(spark, scratch_dir):
 
 @pytest.mark.parametrize("job, sink", [
     (sd.stream_minute_counts, "counts"),
+    (sr.stream_validate_requests, "requests"),
     (sd.stream_observe, "observations"),
 ])
 def test_small_files_share_a_micro_batch(spark, staged, scratch_dir, job, sink):

@@ -18,7 +18,7 @@ from tidewatch.session import new_run_dir
 from tidewatch.streaming.common import batch_folder_writer, latest_per_key, read_batches, read_table_stream, run_available
 
 
-def first_copies_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def first_copies_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Per request_id, the earliest arrival seen so far (re-emitted when an earlier copy shows up)."""
     stream = read_table_stream(spark, data_dir, "packet_requests", max_files)
     return stream.groupBy("request_id").agg(
@@ -27,7 +27,7 @@ def first_copies_stream(spark: SparkSession, data_dir: str, max_files: int = 1)
 
 
 def stream_validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             max_files: int = 1) -> DataFrame:
+                             max_files: int | None = None) -> DataFrame:
     """Validated, aligned requests (one row per request_id) and a quarantine sink of invalid ones."""
     out = out_dir or new_run_dir(spark, "stream_requests")
 
