@@ -181,6 +181,7 @@ def test_rows_of_a_failed_attempt_do_not_count(spark, scratch_dir):
 
 @pytest.mark.parametrize("job, sink", [
     (sd.stream_minute_counts, "counts"),
+    (sd.stream_explain, "explained"),
     (sd.stream_kpis, "totals"),
     (sd.stream_alerts, "alerts"),
     (sr.stream_validate_requests, "requests"),
