@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,13 @@ def test_stream_scores_and_explains_on_demand(spark, trained):
     for r in rows:
         flagged = r["predicted_class"] != "BENIGN" or r["anomalous"]
         assert (r["verdict"] is not None) == (flagged and valid[r["request_id"]])
+
+
+def test_stream_scores_small_files_together(spark, trained, scratch_dir):
+    from tidewatch.sources.tables import read_table
+    from tidewatch.streaming.requests import stream_score_requests
+
+    requests = read_table(spark, data_dir("sf0.001"), "packet_requests")
+    requests.repartition(3).write.parquet(f"{scratch_dir}/packet_requests.parquet")
+    stream_score_requests(spark, scratch_dir, f"{scratch_dir}/out", detector=trained)
+    assert os.listdir(f"{scratch_dir}/out/detections") == ["batch_id=0"]

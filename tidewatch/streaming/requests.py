@@ -48,7 +48,7 @@ def validated_sink(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files: int = 1, detector: str | None = None) -> DataFrame:
+                          max_files: int | None = None, detector: str | None = None) -> DataFrame:
     """Score valid requests with a trained detector and the deployed settings, and append them as detection records.
 
     Each micro-batch runs the batch scorer (scaler, classifier, forest,
