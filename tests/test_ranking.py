@@ -8,7 +8,9 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.ranking import exact_quantiles, max_before, rank_within, rolling_mean, sample_exact
+from tidewatch.operators.ranking import (
+    exact_quantiles, max_before, rank_within, rolling_mean, sample_exact, with_bounded_windows,
+)
 
 
 def _rows(seed: int = 7):
@@ -95,3 +97,10 @@ def test_sample_exact_count_and_reproducibility(spark):
     c = {r["record_id"] for r in sample_exact(df, 137, 43, "record_id").collect()}
     assert len(a) == 137 and a == b and a != c
     assert sample_exact(df, 5000, 42, "record_id").count() == 2000
+
+
+def test_windows_of_a_large_group_are_cut_into_small_blocks(spark):
+    ranked = spark.range(1, 250_001).select(F.lit(1).alias("k"), F.col("id").alias("rank"))
+    out = with_bounded_windows(ranked, ["k"], "rank", 10, lambda part, w: part.withColumn("n", F.count("*").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    assert out.agg(F.count("*"), F.max("n")).first() == (250_000, 100_010)

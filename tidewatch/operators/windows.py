@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.ranking import rank_within, with_bounded_windows
+from tidewatch.operators.ranking import BLOCK_ROWS, rank_within, with_bounded_windows
 from tidewatch.schema import BENIGN, OBSERVATION_SLOTS, ROLLING_PRECEDING
 
 
@@ -61,7 +61,7 @@ def rolling_threat_rate(
     graded: DataFrame,
     keys: Sequence[str] = ("host_id",),
     preceding: int = ROLLING_PRECEDING,
-    block_rows: int = 1_000_000,
+    block_rows: int = BLOCK_ROWS,
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``rate``: mean threat flag over the current and up to ``preceding`` earlier detections.
@@ -85,7 +85,7 @@ def observe_windowed(
     keys: Sequence[str] = ("host_id",),
     preceding: int = ROLLING_PRECEDING,
     slots: int = OBSERVATION_SLOTS,
-    block_rows: int = 1_000_000,
+    block_rows: int = BLOCK_ROWS,
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``rate`` and ``observation``: signals of the last ``slots`` detections of the key, oldest first.
