@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.ranking import (
-    exact_quantiles, max_before, rank_within, rolling_mean, sample_exact, with_bounded_windows,
+    _partitions, exact_quantiles, max_before, rank_within, rolling_mean, sample_exact, with_bounded_windows,
 )
 
 
@@ -99,6 +99,10 @@ def test_sample_exact_count_and_reproducibility(spark):
     assert sample_exact(df, 5000, 42, "record_id").count() == 2000
 
 
+def test_ranges_of_a_large_table_are_small(spark):
+    assert _partitions(spark.range(8_000_000), None) == 4  # 64 MB
+
+
 def test_windows_of_a_large_group_are_cut_into_small_blocks(spark):
     ranked = spark.range(1, 250_001).select(F.lit(1).alias("k"), F.col("id").alias("rank"))
     out = with_bounded_windows(ranked, ["k"], "rank", 10, lambda part, w: part.withColumn("n", F.count("*").over(
