@@ -32,3 +32,23 @@ def test_replay_takes_a_slice_of_each_file(spark):
     wanted = pd.concat([inside[attack].groupby("source_file").head(2), inside[~attack].groupby("source_file").head(3)])
     fed = flows.replay_feed(spark, folder, start, n, attack_quota=2, benign_quota=3)
     assert sorted(r["record_id"] for r in fed.collect()) == sorted(wanted["record_id"])
+
+
+def test_code_for_wide_rows_is_short_enough_to_be_compiled(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        inputs.clean_flows(spark, data_dir("sf0.001"))
+        assert int(spark.conf.get(key)) <= 8000
+        spark.conf.set(key, "20000")
+        inputs.clean_flows(spark, data_dir("sf0.001"))
+        assert spark.conf.get(key) == "20000"
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_the_split_is_decided_once(spark):
+    folder = data_dir("sf0.001")
+    carried = split.carry_split(inputs.clean_flows(spark, folder), inputs.boosted_split(spark, folder))
+    assert "Window" not in carried._jdf.queryExecution().optimizedPlan().toString()
