@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
@@ -103,3 +104,22 @@ def test_top_contributions_order_and_ties(spark):
     assert [(t["feature"], t["direction"]) for t in top] == [
         ("f0", "toward_attack"), ("f1", "toward_benign"), ("f3", "toward_attack")
     ]
+
+
+def test_rows_reach_the_leaves_of_a_plain_walk():
+    rng = np.random.default_rng(2)
+    sample = rng.normal(size=(64, 3))
+    names = ["node_id", "feature", "threshold", "left", "right", "size", "path"]
+    trees = [pd.DataFrame(iforest._grow_tree(sample, np.random.default_rng(t), 6), columns=names).assign(tree_id=t) for t in range(3)]
+    model = iforest.IsolationForestModel(pd.concat(trees), 64, 0.0, ["a", "b", "c"])
+    x = rng.normal(size=(iforest.WALK_ROWS + 5, 3))
+    found = model.raw_scores(x)
+    for i in (0, 1, iforest.WALK_ROWS - 1, iforest.WALK_ROWS, len(x) - 1):
+        depth = 0.0
+        for t in range(3):
+            node = 0
+            while model.feature[t, node] >= 0:
+                side = model.left if x[i, model.feature[t, node]] < model.threshold[t, node] else model.right
+                node = side[t, node]
+            depth += model.path[t, node]
+        assert found[i] == pytest.approx(-(2.0 ** (-depth / 3 / iforest.average_path(64))), rel=1e-12)
