@@ -7,6 +7,7 @@ from conftest import data_dir
 
 from tidewatch.operators import split
 from tidewatch.plans import flows, inputs
+from tidewatch.streaming import late
 
 
 def test_carried_split_equals_the_decided_one(spark):
@@ -52,3 +53,8 @@ def test_the_split_is_decided_once(spark):
     folder = data_dir("sf0.001")
     carried = split.carry_split(inputs.clean_flows(spark, folder), inputs.boosted_split(spark, folder))
     assert "Window" not in carried._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_late_flows_are_scored_once(spark):
+    merged = late.stream_rescore_late(spark, data_dir("sf0.001"))
+    assert not [f for f in merged.inputFiles() if "flow_records" in f]

@@ -19,6 +19,7 @@ from tidewatch.operators.grading import dedupe_detections
 from tidewatch.operators.ranking import max_before
 from tidewatch.plans import inputs
 from tidewatch.schema import BENIGN
+from tidewatch.session import reliable_checkpoint
 
 MERGED_COLUMNS = [
     "detection_id", "logged_at", "record_id", "request_id", "host_id", "config_version", "class_probs",
@@ -42,7 +43,8 @@ def stream_rescore_late(spark: SparkSession, data_dir: str, delay_seconds: int =
 
     log = dedupe_detections(inputs.detections(spark, data_dir))
     late_ids = late_detections(inputs.detections(spark, data_dir), delay_seconds)
-    late = log.join(late_ids, "detection_id", "left_semi").filter(F.col("record_id").isNotNull())
+    # Stored, as the flows to score and the merge both start from them.
+    late = reliable_checkpoint(log.join(late_ids, "detection_id", "left_semi").filter(F.col("record_id").isNotNull()))
     det = load_detector(spark, detector_path(spark, data_dir))
     flows = inputs.clean_flows(spark, data_dir).join(late.select("record_id"), "record_id", "left_semi")
     scored = score_rows(spark, flows, det.scaler, det.classes, det.classifier, det.forest, det.threshold)
@@ -61,5 +63,7 @@ def stream_rescore_late(spark: SparkSession, data_dir: str, delay_seconds: int =
         F.lit(latest_version).cast("long").alias("config_version"), "class_probs", "anomaly_score", "action_code",
         F.lit(None).cast("double").alias("processing_ms"), F.lit(True).alias("rescored"),
     )
+    # Stored, so that flows are read and scored once for both sides of the merge.
+    rescored = reliable_checkpoint(rescored)
     kept = log.join(rescored.select("detection_id"), "detection_id", "left_anti").withColumn("rescored", F.lit(False))
     return kept.select(*MERGED_COLUMNS).unionByName(rescored.select(*MERGED_COLUMNS))
