@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 
 from tidewatch.llm import alignment, collocations, neighbours
+from tidewatch.llm.marks import MARK_BITS
 
 TEXTS = "doc_id bigint, text string, lang string, n bigint, phrase string, whole string, row string"
 
@@ -66,6 +67,19 @@ def test_phrases_equal_brute_force(texts, monkeypatch, shard_words):
     assert any(p[1] == "new york city" for rows in found.values() for p in rows)
 
 
+def test_a_task_reports_a_phrase_once(spark, texts, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARD_WORDS", 200)
+    every = np.full(1 << (MARK_BITS - 6), ~np.uint64(0))
+    rows = texts.selectExpr("coalesce(lang, 'und') AS lang", "1L AS whole", "text").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)  # a shard ends with a batch at the earliest
+    try:
+        found = collocations.counted(rows, every).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len({(r.lang, r.phrase) for r in found}) > 1000
+    assert sum(r.n for r in found if r.phrase == "") == sum(len(re.findall(r"[^ \t.,;:!?\n-\r]+", r.text or "")) for r in rows.collect())
+
+
 def test_no_phrases(texts):
     assert collocations.find_collocations(texts.limit(0)).count() == 0
     assert collocations.find_collocations(texts.where("text IS NULL")).count() == 0

@@ -4,7 +4,8 @@ Frequent phrases are found in two passes over the texts.  The first one mines sh
 bounded size completely, each at a support lowered to its share of the corpus: a phrase
 that is frequent in all is frequent enough in one of them.  Where a shard does not name a
 phrase, it has it less often than its lowered support, so what the others counted shows
-which phrases may still be frequent in all.  The second pass counts these exactly.
+which phrases may still be frequent in all.  The second pass counts these exactly; a task adds
+up what it finds before it passes on a phrase, so each core reports a phrase once and not each shard.
 
 A phrase is then rated by its weakest cut: how much more often both sides stand together
 than if each came on its own.  Phrases that only ever occur inside a longer one are left out.
@@ -33,8 +34,10 @@ ship_with_tasks(__name__)
 SUPPORT, LONGEST, TOP = 100, 5, 2000
 NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
-# Words that are mined together.
+# Words that are mined together; a third of them are counted together, which leaves room for the counts.
 SHARD_WORDS = 3_000_000
+# Counts that a task adds up before it passes them on, and the most text that one task counts.
+TALLY_BYTES, TASK_BYTES = 1 << 26, 1 << 30
 HASHED_AT_ONCE = 1 << 18
 ROWS_AT_ONCE = 50_000
 
@@ -59,10 +62,11 @@ class Words:
 
 
 def shards(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[tuple[dict[str, Words], list[np.ndarray]]]:
-    """The words of (lang, whole, text) rows by language, and the text itself, a shard at a time.
+    """The words of (lang, whole, text) rows by language, a shard at a time; ``with_text``, smaller shards and their text.
 
     ``whole`` is the language's size in bytes.
     """
+    enough = SHARD_WORDS // 3 if with_text else SHARD_WORDS
     hasher = WordHasher(b" \t" + BREAKS)
     breaks = np.zeros(256, bool)
     breaks[list(BREAKS)] = True
@@ -98,7 +102,7 @@ def shards(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[tuple
             if with_text:
                 text.append(data)
             words, held = words + len(starts), held + len(data)
-            if words >= SHARD_WORDS:
+            if words >= enough:
                 yield shard, text
                 shard, text, words, pieces, held = defaultdict(Words), [], 0, 0, 0
     if shard:
@@ -180,8 +184,30 @@ def candidates(named: DataFrame, support: int) -> DataFrame:
     return sums.where("hash IS NOT NULL").join(if_small(unnamed), "language").where(F.col("above") + F.col("unnamed") >= support)
 
 
+def tallied(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``counts`` (lang, phrase, n) with those of the same phrase added up, unless there are too many phrases to hold."""
+
+    def total() -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches(ROWS_AT_ONCE)
+
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in counts:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= TALLY_BYTES:
+            held = total()
+            size = sum(b.nbytes for b in held)
+            if size >= TALLY_BYTES // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from total()
+
+
 def counted(documents: DataFrame, marks: np.ndarray) -> DataFrame:
-    """(lang, phrase, n) of each shard for the phrases whose hashes have ``marks``; the phrase '' counts all words."""
+    """(lang, phrase, n) of each task for the phrases whose hashes have ``marks``; the phrase '' counts all words."""
     shared = documents.sparkSession.sparkContext.broadcast(marks)
 
     def count(part: Words, text: bytes, salted: np.uint64) -> Iterator[tuple[list[str], np.ndarray]]:
@@ -200,7 +226,7 @@ def counted(documents: DataFrame, marks: np.ndarray) -> DataFrame:
                 places = zip(starts[some].tolist(), ends[some + length - 1].tolist())
                 yield [b" ".join(text[a:b].split()).decode() for a, b in places], times[i : i + ROWS_AT_ONCE]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parts in shards(batches, with_text=True):
             text = b"".join(parts).lower()
             parts.clear()
@@ -211,6 +237,9 @@ def counted(documents: DataFrame, marks: np.ndarray) -> DataFrame:
                         ["lang", "phrase", "n"],
                     )
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from tallied(counts(batches))
+
     return documents.select("lang", "whole", "text").mapInArrow(run, "lang string, phrase string, n bigint")
 
 
@@ -220,10 +249,12 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT) -> DataFrame:
     The phrase '' stands for all words of a language, however few.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    sizes = texts.groupBy("lang").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("whole"))
+    sizes = saved(texts.groupBy("lang").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("whole")), "language-sizes")
     texts = texts.join(if_small(sizes), "lang")
     marks = marked(candidates(locally_frequent(texts, support), support))
-    totals = counted(texts, marks).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # A task for each core keeps the phrases that are reported more than once few, however many files there are.
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, (sizes.agg(F.sum("whole")).first()[0] or 0) // TASK_BYTES + 1)
+    totals = counted(texts.coalesce(tasks), marks).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return saved(totals.where((F.col("n") >= support) | (F.col("phrase") == "")), "frequent-phrases")
 
 
