@@ -247,7 +247,7 @@ CHECK_FLOW_SOURCE_SQL = f"""WITH base AS (
 rep AS (
   SELECT source_file, sum(c - 1) AS repeated_rows FROM (
     SELECT source_file, count(*) AS c FROM flow_records
-    GROUP BY source_file, flow_key, host_id, ts, label, {", ".join(FEATURES)}) GROUP BY source_file
+    GROUP BY source_file, host_id, regexp_replace(label, '^\\s+|\\s+$', '', 'g'), {", ".join(FEATURES)}) GROUP BY source_file
 )
 SELECT source_file, count(*) AS rows,
        count(*) FILTER (WHERE NOT ({FINITE_PREDICATE})) AS nonfinite_rows,
