@@ -37,7 +37,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 # Words that are mined together; a third of them are counted together, which leaves room for the counts.
 SHARD_WORDS = 3_000_000
 # Counts that a task adds up before it passes them on, and the most text that one task counts.
-TALLY_BYTES, TASK_BYTES = 1 << 26, 1 << 30
+TALLY_BYTES, TASK_BYTES = 1 << 25, 1 << 30
 HASHED_AT_ONCE = 1 << 18
 ROWS_AT_ONCE = 50_000
 
@@ -202,6 +202,8 @@ def tallied(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= TALLY_BYTES // 2:
                 yield from held
                 held, size = [], 0
+            # What the sums no longer need goes back before the next shard takes its own.
+            pa.default_memory_pool().release_unused()
     if held:
         yield from total()
 
