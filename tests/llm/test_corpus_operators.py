@@ -70,6 +70,15 @@ def test_repeated_strings_equal_brute_force(documents, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_text_without_repeated_strings(spark):
+    """The shared bytes begin and end inside characters, whose other halves would make an é in the first text."""
+    shared = " ".join(words(90, 2))
+    texts = {0: f"aé{shared}éb", 1: f"cĩ{shared}èd", 2: "één", 3: None}
+    found = remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: "ab", 1: "cd", 2: "één", 3: ""}
+    assert {r.doc_id: r.kept_sha256 for r in found}[0] == hashlib.sha256("aéb".encode()).hexdigest()
+
+
 def test_similar_documents_equal_brute_force(documents, nothing):
     def shingles(text):
         w = (text or "").lower().split()
