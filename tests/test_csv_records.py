@@ -12,7 +12,7 @@ import pytest
 
 from tidewatch.plans.flows import ingest_csv_export
 from tidewatch.schema import FEATURES
-from tidewatch.sources.flows import export_rows
+from tidewatch.sources.flows import export_rows, parse_export
 from tidewatch.sources.tables import SourceError
 
 LABELS = ["DDoS", 'a "quoted", name', "two\nlines", "three\n\n\"lines\"\r\n,", " padded ", ""]
@@ -64,6 +64,37 @@ def test_rows_keep_their_places_and_values(spark, export, scratch_dir, split_byt
     assert spark.read.parquet(f"{scratch_dir}/out/clean_flows").count() == sum(r["status"] == "ok" for r in found.values())
 
 
+def test_rows_stay_where_they_are_read(spark, export):
+    """Only the small tables of splits and headers move to the rows, never the rows to them."""
+    plan = parse_export(spark, export)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_headers_after_blank_lines_and_over_several_lines(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "headers")
+    os.makedirs(folder)
+    texts = {
+        "blank.csv": "\n \n" * 200 + "Label,Flow Duration\nDDoS,7\n\nBot,8\n",
+        "broken.csv": '"' + "note\n" * 200 + '",Flow Duration,Label\nx,7,DDoS\n"y\n",8,Bot\n',
+        "only.csv": "Flow Duration,Label\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as file:
+            file.write(text)
+    sizes = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        rows = parse_export(spark, folder).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    duration = FEATURES.index("flow_duration")
+    found = {(r["source_file"], r["line_no"], r["malformed"], r["values"][duration], r["values"][-1]) for r in rows}
+    assert len(rows) == 4 and found == {(f, n, False, *v) for f in ("blank.csv", "broken.csv") for n, v in ((2, ("7", "DDoS")), (3, ("8", "Bot")))}
+
+
 def test_no_files(spark, scratch_dir):
     with pytest.raises(SourceError):
         export_rows(spark, f"{scratch_dir}/none")

ingest_csv_export: CSV rows stay in place while their numbers and headers are joined to them

Symptom: The text of the export moved through the network three times, and twice of these only to meet a small table.
Evidence: The plan had sort-merge joins of all rows with one row per split and one row per file. Over 0.06 GB it shuffled 691 MB written and 780 MB read, and used 0.73 GB of disk.
Fix: The tables of splits, of headers and of rows with line breaks are stored once, so Spark knows their size and broadcasts them while they are small. Headers are looked up among the first rows of each split only.
Effect: at 1 GB of input CPU 890 -> 696 s, shuffle 6.93 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.94 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2886 -> 2535 s, shuffle 41.60 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 25.77 -> 23.66 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 704 -> 774 s, shuffle 6.94 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.94 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -63,11 +63,19 @@ def _fields(record: Column) -> Column:
     return F.transform(raw, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, so that Spark knows its real size when it plans a join."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_rows(spark: SparkSession, path: str) -> DataFrame:
-    """(source_file, line_no, record) for every row of the CSV files under ``path``, headers included.
+    """(source_file, file, line_no, record, early) for every row of the CSV files under ``path``, headers included.
 
     Folders named ``source_file=<name>`` name their files; else the file name does.  Blank lines
     are no rows.  A quote that is never closed takes the rest of its file into one row.
+    Every header is among the few ``early`` rows, which are found without reading the others.
     """
     try:
         text = spark.read.option("lineSep", "\n").text(path)
@@ -89,9 +97,7 @@ def export_rows(spark: SparkSession, path: str) -> DataFrame:
     lines = lines.withColumn("before", F.sum("quotes").over(order) - F.col("quotes"))
     starts = [F.count_if(filled & (F.col("before") % 2 == side)).over(order) for side in (0, 1)]
     lines = lines.withColumns({"starts_0": starts[0], "starts_1": starts[1]})
-    stored = new_run_dir(spark, "export-lines")
-    lines.write.parquet(stored)
-    lines = spark.read.parquet(stored)
+    lines = _stored(lines, "export-lines")
 
     # One row for each split: its state at the beginning follows from the earlier ones of its file.
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,16 +107,20 @@ def export_rows(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("rows", F.coalesce(F.sum(F.when(F.col("open") == 0, F.col("n_0")).otherwise(F.col("n_1"))).over(earlier), F.lit(0)))
         .select("file", "split", "open", "rows")
     )
+    splits = _stored(splits, "export-splits")
     inside = (F.col("before") + F.col("open")) % 2 == 1
     line_no = F.col("rows") + F.when(F.col("open") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
     placed = lines.join(splits, ["file", "split"]).select(
-        "source_file", "file", "split", "seq", "value", line_no.alias("line_no"), (inside | (F.col("quotes") % 2 == 1)).alias("in_part"), inside.alias("inside")
+        "source_file", "file", "split", "seq", "value", "starts_0", line_no.alias("line_no"), (inside | (F.col("quotes") % 2 == 1)).alias("in_part"), inside.alias("inside")
     ).where(F.col("inside") | filled)
     parts = F.array_sort(F.collect_list(F.struct("split", "seq", "value")))
     joined = placed.where("in_part").groupBy("source_file", "file", "line_no").agg(
         F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record")
     )
-    whole = placed.where("NOT in_part").select("source_file", "file", "line_no", F.col("value").alias("record"))
+    joined = _stored(joined.withColumn("early", F.lit(True)), "export-joined")
+    # No quote stands before a header, so one of a single line is the first row that begins in its split.
+    early = F.col("starts_0") == 1
+    whole = placed.where("NOT in_part").select("source_file", "file", "line_no", F.col("value").alias("record"), early.alias("early"))
     return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r$", ""))
 
 
@@ -121,9 +131,10 @@ def parse_export(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = export_rows(spark, path)
     layout = F.udf(_layout, "array<int>", useArrow=False)
-    headers = rows.where("line_no = 1").select("file", _fields(F.col("record")).alias("names")).select(
+    headers = rows.where("early AND line_no = 1").select("file", _fields(F.col("record")).alias("names")).select(
         "file", F.size("names").alias("width"), layout("names").alias("places")
     )
+    headers = _stored(headers, "export-headers")
     split = rows.where("line_no > 1").withColumn("fields", _fields(F.col("record"))).join(headers, "file")
     malformed = F.size("fields") != F.col("width")
     values = F.transform("places", lambda p: F.nullif(F.try_element_at("fields", p), F.lit("")))
