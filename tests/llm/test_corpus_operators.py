@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewatch.llm import fingerprints, packing, similarity_join, toxicity
@@ -141,6 +142,19 @@ def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert max(compared) < 60
 
 
+@pytest.mark.parametrize("cut", [4, 7, 100])
+def test_buckets_of_the_same_sets_become_one(cut):
+    """Wherever the batches end, buckets keep their sets, and those within a batch that hold the same sets are the same rows."""
+    members = {1: [5, 6], 2: [5, 6], 3: [9], 4: [-7, 5, 6], 5: [5, 6], 6: [-7, 5, 6], 7: [5, 8]}
+    pairs = [(b, k) for b, keys in members.items() for k in keys for _ in range(1 + (b == 4))]
+    batches = [pa.RecordBatch.from_arrays([*map(pa.array, zip(*pairs[i : i + cut]))], ["bucket", "key"]) for i in range(0, len(pairs), cut)]
+    found = {}
+    for row in pa.Table.from_batches(similarity_join.shared_buckets(iter(batches))).to_pylist():
+        found.setdefault(row["bucket"], set()).add(row["key"])
+    assert {frozenset(keys) for keys in found.values()} == {frozenset(keys) for keys in members.values() if len(keys) > 1}
+    assert len(found) == 3 if cut == 100 else len(found) < 6
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 50), (7, 7)], "a long, b long")
     found = dict(map(tuple, connect(edges).collect()))

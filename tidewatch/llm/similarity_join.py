op5_similarity_join: groups of documents that share several tokens are compared once, not once per token

Symptom: The shuffle of the similarity join grew faster than the documents.
Evidence: Near copies share many first tokens, and each of these sent the same sets, with their sketches, through the same comparison. Over 0.51 GB the slowest stage compared 3,003,068 such rows; the query used 424 CPU seconds a GB and shuffled 946 MB (145 MB over 0.10 GB).
Fix: A bucket of sets is named after its sets, so buckets with the same sets are equal rows and all but one of them are dropped before sketches are joined to them.
Effect: at 0.6 GB of input CPU 930 -> 769 s, shuffle 1.44 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.37 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 134 -> 172 MB; at 6 GB of input CPU 5429 -> 3668 s, shuffle 16.69 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 25.41 -> 25.12 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 277 -> 285 MB; with hot keys, at 0.6 GB of input CPU 644 -> 482 s, shuffle 0.38 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.81 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -185,7 +185,8 @@ def shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The different rows (bucket, key) of buckets with several keys, from rows sorted by both.
 
     ``beyond`` marks the keys that a bucket has after its first ``BUCKET_SETS``.  Only the last
-    row is carried from batch to batch, so a bucket may be of any size.
+    row is carried from batch to batch, so a bucket may be of any size.  Buckets that lie within
+    a batch are renamed after their keys, so those with the same keys become the same rows.
     """
 
     def rows(bucket: np.ndarray, key: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
@@ -199,10 +200,15 @@ def shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         new = np.r_[True, (bucket[1:] != bucket[:-1]) | (key[1:] != key[:-1])]
         bucket, key = bucket[new], key[new]
         starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        place = np.arange(len(bucket)) - np.repeat(starts, np.diff(np.r_[starts, len(bucket)]))
+        sizes = np.diff(np.r_[starts, len(bucket)])
+        place = np.arange(len(bucket)) - np.repeat(starts, sizes)
         place[bucket == bucket[0]] += before
         kept = np.flatnonzero((place[:-1] > 0) | (bucket[1:] == bucket[:-1]))
-        yield rows(bucket[kept], key[kept], place[kept])
+        names = mix(np.add.reduceat(mix(key.view(np.uint64)), starts)).view(np.int64)
+        names[-1] = bucket[-1]  # may go on in the next batch
+        if before:
+            names[0] = bucket[0]
+        yield rows(np.repeat(names, sizes)[kept], key[kept], place[kept])
         last, before = (bucket[-1:], key[-1:]), int(place[-1])
     if before:
         yield rows(*last, np.array([before]))
@@ -215,8 +221,9 @@ def in_buckets(rows: DataFrame, step: Callable, schema: str = "a bigint, b bigin
 
 def plausible_groups(buckets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the ``classes`` (key, n, sketch) that plausible links within ``buckets`` (bucket, key) lead to."""
+    # Near copies share many tokens, which make buckets of the same sets; one of these is enough.
     shared = saved(
-        in_buckets(buckets, shared_buckets, "bucket bigint, key bigint, beyond boolean", ("bucket", "key")), "shared-buckets"
+        in_buckets(buckets, shared_buckets, "bucket bigint, key bigint, beyond boolean", ("bucket", "key")).distinct(), "shared-buckets"
     )
     large = saved(shared.where("beyond").select("bucket").distinct(), "large-buckets")
     if large.isEmpty():
