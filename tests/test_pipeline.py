@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidewatch.operators import windows
 from tidewatch.plans import detections, training
 from tidewatch.plans.catalog import job
 
@@ -71,3 +72,10 @@ def test_observe_windowed_equals_brute_force(spark):
             signals.append(list(r["probs"]) + [r["anomaly_score"] if r["anomaly_score"] is not None else 0.0, rate])
             want = [v for j in range(5) for v in signals[max(0, i - 4 + j)]]
             assert np.allclose(got[r["detection_id"]]["observation"], want, rtol=0, atol=1e-12)
+
+
+def test_classes_are_named_without_dealing_out_the_log(spark, monkeypatch):
+    read, named = [], windows.class_names
+    monkeypatch.setattr(windows, "class_names", lambda log: read.append(log) or named(log))
+    detections.observe_windowed(spark, data_dir("sf0.001"))
+    assert [("Exchange" in log._jdf.queryExecution().executedPlan().toString()) for log in read] == [False]

@@ -103,7 +103,8 @@ def rolling_threat_rate_global(spark: SparkSession, data_dir: str) -> DataFrame:
 def observe_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, the 85-wide observation of the last five detections' signals."""
     graded = inputs.graded(spark, data_dir)
-    classes = windows.class_names(graded)
+    # Copies of a detection hold the same classes, so the log need not be dealt out by id to name them.
+    classes = windows.class_names(inputs.detections(spark, data_dir))
     observed = windows.observe_windowed(graded, classes, ["host_id"], carry=[])
     return observed.select("detection_id", "host_id", "logged_at", "observation")
 
