@@ -79,3 +79,20 @@ def test_classes_are_named_without_dealing_out_the_log(spark, monkeypatch):
     monkeypatch.setattr(windows, "class_names", lambda log: read.append(log) or named(log))
     detections.observe_windowed(spark, data_dir("sf0.001"))
     assert [("Exchange" in log._jdf.queryExecution().executedPlan().toString()) for log in read] == [False]
+
+
+def test_observations_with_missing_values_carry_only_what_is_asked_for(spark):
+    rows = [
+        (1, None, 10, "BENIGN", {"BENIGN": 0.75}, None, True), (2, None, 20, None, None, 0.5, False),
+        (3, "a", 20, "Bot", {"Bot": None, "BENIGN": 0.25}, -0.5, True),
+    ]
+    graded = spark.createDataFrame(
+        rows, "detection_id long, host_id string, logged_at long, predicted_class string, class_probs map<string,double>, anomaly_score double, done boolean"
+    )
+    observed = windows.observe_windowed(graded, ["BENIGN", "Bot"], carry=["done"])
+    assert set(observed.columns) == {"detection_id", "host_id", "logged_at", "done", "rate", "observation"}
+    first, second, other = [0.75, 0.0, 0.0, 0.0], [0.0, 0.0, 0.5, 0.5], [0.25, 0.0, -0.5, 1.0]
+    found = {r["detection_id"]: (r["rate"], r["observation"]) for r in observed.collect()}
+    assert found == {1: (0.0, first * 5), 2: (0.5, first * 4 + second), 3: (1.0, other * 5)}
+    whole = windows.observe_windowed(graded, ["BENIGN", "Bot"])
+    assert set(whole.columns) == {*graded.columns, "rate", "observation"}

@@ -92,24 +92,22 @@ def observe_windowed(
 
     Rows before the first detection of the key repeat that first detection.
     Rate and lags are evaluated in one pass over blocks whose halo covers both
-    frames (``preceding + slots − 1`` rows).
+    frames (``preceding + slots − 1`` rows).  With ``carry`` only those columns (plus keys and order) are kept.
     """
     keys = list(keys)
-    rows = _narrow(graded, keys, carry, ["predicted_class", "class_probs", "anomaly_score"])
-    ranked = rank_within(rows.withColumn("_flag", threat_flag()), keys, ["logged_at", "detection_id"], "_rank")
+    # The signals travel as one array of numbers; the map with its class names and the predicted class stay behind.
+    told = F.concat(prob_vector(classes), F.array(F.coalesce(F.col("anomaly_score"), F.lit(0.0))))
+    rows = _narrow(graded.withColumns({"_flag": threat_flag(), "_told": told}), keys, carry, ["_flag", "_told"])
+    ranked = rank_within(rows, keys, ["logged_at", "detection_id"], "_rank")
     halo = preceding + slots - 1
 
     def compute(part: DataFrame, w) -> DataFrame:
         with_rate = part.withColumn("rate", F.avg("_flag").over(w.rowsBetween(-preceding, 0)))
-        signal = F.concat(
-            prob_vector(classes),
-            F.array(F.coalesce(F.col("anomaly_score"), F.lit(0.0)), F.col("rate")),
-        )
-        with_sig = with_rate.withColumn("_sig", signal)
+        with_sig = with_rate.withColumn("_sig", F.concat("_told", F.array("rate")))
         # Missing history only occurs in a key's first block, whose first row is the key's first detection.
         first = F.first("_sig").over(w.rowsBetween(Window.unboundedPreceding, 0))
         lagged = [F.coalesce(F.lag("_sig", k).over(w), first) for k in range(slots - 1, 0, -1)]
         return with_sig.withColumn("observation", F.flatten(F.array(*lagged, F.col("_sig"))))
 
     out = with_bounded_windows(ranked, keys, "_rank", halo, compute, block_rows)
-    return out.drop("_flag", "_rank", "_sig")
+    return out.drop("_flag", "_told", "_rank", "_sig")
